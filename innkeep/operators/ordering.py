@@ -112,3 +112,36 @@ def running_total(df: DataFrame, order_col: str, value: str, name: str = "runnin
     ).select(F.col(order_col).alias("_k"), "_cum")
     out = df.join(acc, df[order_col].eqNullSafe(acc["_k"]), "left").drop("_k")
     return out.withColumnRenamed("_cum", name)
+
+
+def with_previous(df: DataFrame, key: list[str], order: list[str], values: list[str],
+                  prefix: str = "prev_") -> DataFrame:
+    """Add, for each row, the ``values`` of the previous row with the same
+    ``key`` in ``order`` (NULL for a key's first row), as ``prefix + name``.
+
+    A per-key window would send a key holding a large share of the rows to
+    one task.  Instead the rows are range-sorted by (key, order) so a hot
+    key is spread over several partitions, the previous row is taken inside
+    each partition, and each partition's first row takes the last row of
+    the partition before it from a table with one row per partition.
+    """
+    tagged = _tagged(df, [F.col(c).asc() for c in key + order])
+    w = Window.partitionBy("_pid").orderBy("_loc")
+    carried = key + values
+    out = tagged
+    for c in carried:
+        out = out.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    out = out.withColumn("_first", F.lag("_loc").over(w).isNull())
+    last = tagged.groupBy("_pid").agg(F.max_by(F.struct(*carried), "_loc").alias("_last"))
+    wb = Window.orderBy("_pid")
+    bound = F.broadcast(last.select("_pid", F.lag("_last").over(wb).alias("_before")))
+    out = out.join(bound, "_pid", "left")
+    same = F.lit(True)
+    for c in key:
+        same = same & F.when(F.col("_first"), F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}")).eqNullSafe(F.col(c))
+    # the previous row exists only when the key of the row before is the same
+    for c in values:
+        prev = F.when(F.col("_first"), F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}"))
+        out = out.withColumn(prefix + c, F.when(same, prev))
+    out = out.withColumn(prefix + "exists", same & (~F.col("_first") | F.col("_before").isNotNull()))
+    return out.drop("_pid", "_loc", "_first", "_before", *[f"_lag_{c}" for c in carried])
