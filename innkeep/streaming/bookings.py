@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from innkeep.operators import constraints as C
+from innkeep.operators.ordering import with_previous
 from innkeep.session import new_output_dir
 from innkeep.sources.tables import Tables
 from innkeep.streaming.runner import read_stream, run_available
@@ -131,15 +132,91 @@ def audit_stream_frame(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
         _audit_booking, AUDIT_OUTPUT, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+def audit_batch(batch: DataFrame, prior: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Resolve one micro-batch of booking changes without per-key Python.
+
+    ``prior`` holds the state of bookings seen in earlier batches
+    ``(booking_id, exists, last_seq, <values>)``; ``snapshot`` the starting
+    rows.  A booking's starting state is its prior state, else its snapshot
+    row, else "absent".  Changes not newer than the last sequence seen are
+    dropped; each remaining change is compared with the change before it
+    (found with the distributed previous-row helper, so a booking with many
+    changes is not one task) or with the starting state.  Returns the
+    emitted changes and the new state of every booking in the batch.
+    """
+    b = batch.dropDuplicates(["change_seq"])
+    ids = b.select("booking_id").distinct()
+    pr = prior.join(ids, "booking_id", "left_semi").select(
+        "booking_id", F.col("exists").alias("_p_exists"), F.col("last_seq").alias("_p_seq"),
+        *[F.col(c).alias(f"_p_{c}") for c in VALUES])
+    sn = snapshot.join(ids, "booking_id", "left_semi").select(
+        "booking_id", F.lit(True).alias("_s_exists"), *[F.col(c).alias(f"_s_{c}") for c in VALUES])
+    init = ids.join(pr, "booking_id", "left").join(sn, "booking_id", "left")
+    has_prior = F.col("_p_exists").isNotNull()
+    init = init.select(
+        "booking_id",
+        F.when(has_prior, F.col("_p_exists")).otherwise(F.coalesce("_s_exists", F.lit(False))).alias("_i_exists"),
+        F.col("_p_seq").alias("_i_seq"),
+        *[F.when(has_prior, F.col(f"_p_{c}")).otherwise(F.col(f"_s_{c}")).alias(f"_i_{c}") for c in VALUES])
+    j = b.join(init, "booking_id").where(F.col("_i_seq").isNull() | (F.col("change_seq") > F.col("_i_seq")))
+    j = with_previous(j, ["booking_id"], ["change_seq"], ["op", *VALUES])
+    before_exists = F.when(F.col("prev_exists"), F.col("prev_op") != "D").otherwise(F.col("_i_exists"))
+    differs = F.lit(False)
+    for c in VALUES:
+        before = F.when(F.col("prev_exists"), F.col(f"prev_{c}")).otherwise(F.col(f"_i_{c}"))
+        differs = differs | ~F.col(c).eqNullSafe(before)
+    emit = F.when(F.col("op") == "D", before_exists).otherwise(~before_exists | differs)
+    emitted = j.where(emit).select("change_seq", "booking_id", "op", "changed_at")
+    last = j.groupBy("booking_id").agg(F.max_by(F.struct("change_seq", "op", *VALUES), "change_seq").alias("_l"))
+    state = last.select(
+        "booking_id", (F.col("_l.op") != "D").alias("exists"), F.col("_l.change_seq").alias("last_seq"),
+        *[F.when(F.col("_l.op") != "D", F.col(f"_l.{c}")).alias(c) for c in VALUES])
+    return emitted, state
+
+
+def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Latest state per booking from the state deltas of batches before ``batch_id``."""
+    d = spark.read.parquet(root).where(F.col("batch_id") < batch_id)
+    cols = [c for c in d.columns if c not in ("booking_id", "batch_id")]
+    return d.groupBy("booking_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("_s")).select(
+        "booking_id", *[F.col(f"_s.{c}").alias(c) for c in cols])
+
+
 def booking_change_stream_audit(spark: SparkSession, folder: str, out: str | None = None,
-                                files_per_batch: int | None = None) -> DataFrame:
+                                files_per_batch: int | None = None, method: str = "table") -> DataFrame:
     """Emit only booking changes that really alter a booking, keeping each
     booking's last state across micro-batches and restarts; emitted rows
-    are appended to an audit table."""
+    are appended to an audit table.
+
+    ``method="table"`` resolves each micro-batch with joins and keeps the
+    state as per-batch delta tables (written under the batch id, so a
+    replayed batch overwrites its own output); the work stays in the JVM.
+    ``method="state_store"`` keeps the state in Spark's state store with
+    ``applyInPandasWithState``, which costs one Python call per booking and
+    batch but reads no history.
+    """
     t = Tables(spark, folder)
     stream = read_stream(spark, folder, "booking_changes", files_per_batch)
-    audited = audit_stream_frame(stream, snapshot_state(t.bookings))
     out = out or new_output_dir(spark, "booking-change-audit")
-    writer = audited.writeStream.format("parquet").option("path", f"{out}/audit").outputMode("append")
-    run_available(writer, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/audit")
+    if method == "state_store":
+        audited = audit_stream_frame(stream, snapshot_state(t.bookings))
+        writer = audited.writeStream.format("parquet").option("path", f"{out}/audit").outputMode("append")
+        run_available(writer, f"{out}/_checkpoint")
+        return spark.read.parquet(f"{out}/audit")
+    snapshot = snapshot_state(t.bookings)
+    state_root = f"{out}/state"
+    state_schema = ("booking_id bigint, exists boolean, last_seq bigint, guest_id bigint, arrival timestamp_ntz, "
+                    "departure timestamp_ntz, country_id int")
+    # An empty delta under batch -1 gives the state table its schema before
+    # the first batch; rewriting it on a restart changes nothing.
+    spark.createDataFrame([], state_schema).write.mode("overwrite").parquet(f"{state_root}/batch_id=-1")
+
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        prior = _state_before(spark, state_root, batch_id)
+        emitted, state = audit_batch(df, prior, snapshot)
+        emitted.write.mode("overwrite").parquet(f"{out}/audit/batch_id={batch_id}")
+        state.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+
+    spark.createDataFrame([], AUDIT_OUTPUT).write.mode("overwrite").parquet(f"{out}/audit/batch_id=-1")
+    run_available(stream.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/audit").select("change_seq", "booking_id", "op", "changed_at")

@@ -91,13 +91,15 @@ def test_validate_stream_survives_restart(spark, odd, split_folder, tmp_path):
     assert got.select("change_seq").distinct().count() == got.count()
 
 
-def test_audit_stream_equals_brute_force(spark, odd, tmp_path):
-    got = {(r.change_seq, r.booking_id, r.op) for r in booking_change_stream_audit(spark, odd,
-                                                                                   out=str(tmp_path / "x")).collect()}
-    assert got == _brute_force_audit(spark, odd)
+@pytest.mark.parametrize("method", ["table", "state_store"])
+def test_audit_stream_equals_brute_force(spark, odd, tmp_path, method):
+    got = booking_change_stream_audit(spark, odd, out=str(tmp_path / "x"), method=method).collect()
+    assert len(got) == len({r.change_seq for r in got})
+    assert {(r.change_seq, r.booking_id, r.op) for r in got} == _brute_force_audit(spark, odd)
 
 
-def test_audit_stream_survives_restart(spark, odd, tmp_path):
+@pytest.mark.parametrize("method", ["table", "state_store"])
+def test_audit_stream_survives_restart(spark, odd, tmp_path, method):
     root = str(tmp_path / "tables")
     spark.read.parquet(f"{odd}/bookings.parquet").write.parquet(f"{root}/bookings.parquet")
     ch = spark.read.parquet(f"{odd}/booking_changes.parquet")
@@ -105,8 +107,8 @@ def test_audit_stream_survives_restart(spark, odd, tmp_path):
     path = f"{root}/booking_changes.parquet"
     ch.where(F.col("change_seq") <= mid).write.parquet(path)
     out = str(tmp_path / "audit")
-    booking_change_stream_audit(spark, root, out=out)
+    booking_change_stream_audit(spark, root, out=out, method=method)
     ch.where(F.col("change_seq") > mid).write.mode("append").parquet(path)
-    got = booking_change_stream_audit(spark, root, out=out).collect()
+    got = booking_change_stream_audit(spark, root, out=out, method=method, files_per_batch=1).collect()
     assert len(got) == len({r.change_seq for r in got})
     assert {(r.change_seq, r.booking_id, r.op) for r in got} == _brute_force_audit(spark, odd)
