@@ -297,3 +297,39 @@ def staff_active_first(spark: SparkSession, folder: str) -> DataFrame:
              F.col("username").asc()]
     return with_position(s, order).select(
         "position", "staff_id", "username", "first_name", "last_name", "deactivated", "active")
+
+
+def occupancy_by_night(spark: SparkSession, folder: str) -> DataFrame:
+    """Beds occupied per calendar night: a stay occupies the nights from its
+    arrival date up to the day before its departure date, times ignored.
+
+    Each stay is expanded into its nights where the row is read (the work
+    grows with the nights booked, not with any global range), and the
+    distinct bookings per night are counted; Spark plans the distinct count
+    as an aggregate per (night, booking) followed by partial counts per
+    night, so a busy night is combined in every task before it is shuffled.  Stays without both dates,
+    or whose departure date is not after the arrival date, occupy no night.
+    """
+    b = Tables(spark, folder).bookings.select(
+        "booking_id", F.to_date("arrival").alias("_a"), F.to_date("departure").alias("_d")
+    ).where(F.col("_d") > F.col("_a"))
+    stays = b.select("booking_id", F.explode(F.sequence("_a", F.date_sub("_d", 1))).alias("night"))
+    per = stays.groupBy("night").agg(F.count_distinct("booking_id").alias("occupied_beds"))
+    return per.select("night", F.col("occupied_beds").cast("bigint"))
+
+
+def revenue_by_staff(spark: SparkSession, folder: str) -> DataFrame:
+    """Item count and net revenue per staff id that recorded the items, with
+    the staff login; the unset id 0 and unknown ids are their own groups
+    with no login.
+
+    Items are summed per staff id before the join (map-side combined, so a
+    member of staff who recorded a large share of all items costs one row
+    per task), and the staff table is joined to one row per staff id.
+    """
+    t = Tables(spark, folder)
+    per = t.distinct("booking_items").groupBy("staff_id").agg(
+        F.count(F.lit(1)).alias("item_count"), F.sum(net_x100()).alias("_x100"))
+    s = t.distinct("staff").select("staff_id", "username")
+    return per.join(s, "staff_id", "left").select(
+        "staff_id", "username", F.col("item_count").cast("bigint"), money(F.col("_x100")).alias("net"))

@@ -171,3 +171,20 @@ SELECT row_number() OVER (ORDER BY active DESC NULLS LAST, {_CI.format(c='userna
        staff_id, username, first_name, last_name, deactivated, active
 FROM staff
 """
+
+OCCUPANCY_BY_NIGHT_SQL = """
+WITH b AS (SELECT booking_id, CAST(arrival AS DATE) AS a, CAST(departure AS DATE) AS d FROM bookings),
+n AS (SELECT booking_id,
+             CAST(unnest(generate_series(CAST(a AS TIMESTAMP), CAST(d AS TIMESTAMP) - INTERVAL 1 DAY,
+                                         INTERVAL 1 DAY)) AS DATE) AS night
+      FROM b WHERE d > a)
+SELECT night, count(DISTINCT booking_id) AS occupied_beds FROM n GROUP BY night
+"""
+
+REVENUE_BY_STAFF_SQL = f"""
+WITH i AS (SELECT DISTINCT * FROM booking_items),
+s AS (SELECT DISTINCT * FROM staff),
+per AS (SELECT i.staff_id, count(*) AS item_count, sum({_NET_X100}) AS x FROM i GROUP BY i.staff_id)
+SELECT per.staff_id, s.username, per.item_count, {_money('per.x')} AS net
+FROM per LEFT JOIN s ON per.staff_id = s.staff_id
+"""

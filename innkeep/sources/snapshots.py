@@ -73,10 +73,14 @@ def clustered_write(df: DataFrame, path: str, key: str, files: int | None = None
 
 def partitioned_write(df: DataFrame, path: str, column: str, sort_by: str | None = None) -> str:
     """Write ``df`` into one folder per value of ``column`` (partition
-    pruning skips whole folders), each sorted by ``sort_by``."""
-    w = df.repartition(column)
-    if sort_by:
-        w = w.sortWithinPartitions(column, sort_by)
+    pruning skips whole folders), each sorted by ``sort_by``.
+
+    Rows are range-partitioned on ``(column, sort_by)``, so each task writes
+    a contiguous run of folders and a value holding many rows (a busy month)
+    is split over several tasks instead of landing in one.
+    """
+    keys = [column] + ([sort_by] if sort_by else [])
+    w = df.repartitionByRange(max(1, df.rdd.getNumPartitions()), *keys).sortWithinPartitions(*keys)
     w.write.mode("errorifexists").partitionBy(column).parquet(path)
     return path
 

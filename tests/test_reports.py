@@ -28,6 +28,8 @@ CASES = [
     (R.expensive_items, Q.EXPENSIVE_ITEMS_SQL, None),
     (R.active_staff, Q.ACTIVE_STAFF_SQL, None),
     (R.staff_active_first, Q.STAFF_ACTIVE_FIRST_SQL, None),
+    (R.occupancy_by_night, Q.OCCUPANCY_BY_NIGHT_SQL, ["night", "occupied_beds"]),
+    (R.revenue_by_staff, Q.REVENUE_BY_STAFF_SQL, ["staff_id", "username", "item_count", "net"]),
 ]
 
 
