@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.operators.ordering import with_position
+from innkeep.operators.ordering import running_sum_by_key, with_position
 
 
 def with_defaults(rows: DataFrame, schema_columns: Sequence[tuple[str, str]], defaults: dict) -> DataFrame:
@@ -139,24 +139,84 @@ def cascade_update(child: DataFrame, fk: str, key_map: DataFrame) -> DataFrame:
                       if c == fk else F.col(c) for c in child.columns])
 
 
-def _apply_debits(pdf):
-    """Fold one source account's debits in sequence against its opening balance."""
+def _fold_sorted(batches):
+    """Fold debits that arrive sorted by (source, seq), carrying each
+    account's remaining balance from row to row and from batch to batch, so
+    an account's debits are never held in memory together."""
     import pandas as pd
 
-    pdf = pdf.sort_values("seq", kind="stable")
-    left = pdf["_open"].iloc[0]
-    moved = []
-    for amount in pdf["amount"]:
-        ok = left is not None and amount is not None and left >= amount
-        moved.append(amount if ok else amount * 0)
-        if ok:
-            left = left - amount
-    return pd.DataFrame({"seq": pdf["seq"].values, "source": pdf["source"].values,
-                         "target": pdf["target"].values, "moved": moved})
+    current, left = None, None
+    for pdf in batches:
+        moved = []
+        for src, opening, amount in zip(pdf["source"], pdf["_r"], pdf["amount"]):
+            if src != current:
+                current, left = src, opening
+            ok = left is not None and not pd.isna(left) and left >= amount
+            moved.append(amount if ok else amount * 0)
+            if ok:
+                left = left - amount
+        yield pd.DataFrame({"seq": pdf["seq"].values, "source": pdf["source"].values,
+                            "target": pdf["target"].values, "moved": moved})
+
+
+def guarded_debits(debits: DataFrame, max_rounds: int = 8) -> DataFrame:
+    """Decide which debits move their amount: ``debits`` holds
+    ``(seq, source, target, amount, _r)`` with ``_r`` the source's opening
+    balance; the result is ``(seq, source, target, moved)``.
+
+    Per source in ``seq`` order (unique per source), a debit applies when
+    the balance left covers it.  This is exact but computed in rounds of
+    distributed steps instead of one sequential pass per account:
+
+    * the balance left only falls, so a debit larger than it can never
+      apply and is refused at once;
+    * of the others, every debit whose running sum fits the balance applies
+      (all debits before it applied), and the first that does not fit is
+      refused; the debits after it start the next round with the balance
+      left at that point.
+
+    Running sums are taken with the distributed per-key helper, so an
+    account with a large share of all debits is spread over many tasks.
+    Each round is checkpointed.  Accounts with a negative debit (which
+    raises the balance), and any debits still open after ``max_rounds``,
+    are folded in ``(source, seq)`` order by a streaming pass over sorted
+    partitions, which holds no account in memory.
+    """
+    zero = F.lit(0).cast(debits.schema["amount"].dataType)
+    out_cols = ["seq", "source", "target", "moved"]
+    null_side = F.col("amount").isNull() | F.col("_r").isNull()
+    decided = [debits.where(null_side).select("seq", "source", "target", zero.alias("moved"))]
+    live = debits.where(~null_side)
+    negative = live.where(F.col("amount") < 0).select("source").distinct()
+    sequential = live.join(negative, "source", "left_semi")
+    open_ = live.join(negative, "source", "left_anti")
+    for _ in range(max_rounds):
+        if open_.isEmpty():
+            break
+        decided.append(open_.where(F.col("amount") > F.col("_r")).select(
+            "seq", "source", "target", zero.alias("moved")))
+        c = running_sum_by_key(open_.where(F.col("amount") <= F.col("_r")), ["source"], ["seq"], "amount", "_c")
+        first = c.where(F.col("_c") > F.col("_r")).groupBy(F.col("source").alias("_fs")).agg(
+            F.min_by(F.struct(F.col("seq").alias("k"), (F.col("_c") - F.col("amount")).alias("spent")), "seq")
+            .alias("_f"))
+        j = c.join(first, c["source"] == first["_fs"], "left").checkpoint()
+        before = F.col("_f").isNull() | (F.col("seq") < F.col("_f.k"))
+        decided.append(j.where(before).select("seq", "source", "target", F.col("amount").alias("moved")))
+        decided.append(j.where(F.col("seq") == F.col("_f.k")).select("seq", "source", "target", zero.alias("moved")))
+        open_ = j.where(F.col("seq") > F.col("_f.k")).select(
+            "seq", "source", "target", "amount", (F.col("_r") - F.col("_f.spent")).alias("_r"))
+    rest = open_.unionByName(sequential.select(*open_.columns))
+    schema = ", ".join(f"{c} {rest.schema[c if c != 'moved' else 'amount'].dataType.simpleString()}"
+                       for c in out_cols)
+    folded = rest.repartition("source").sortWithinPartitions("source", "seq").mapInPandas(_fold_sorted, schema)
+    out = decided[0]
+    for d in decided[1:] + [folded]:
+        out = out.unionByName(d)
+    return out
 
 
 def guarded_transfers(accounts: DataFrame, transfers: DataFrame, key: str, balance: str,
-                      balance_type: str = "decimal(14,2)") -> DataFrame:
+                      balance_type: str = "decimal(14,2)", max_rounds: int = 8) -> DataFrame:
     """Apply a batch of transfers ``(seq, source, target, amount)``.
 
     Per source account, debits are taken in ``seq`` order; a debit applies
@@ -165,21 +225,16 @@ def guarded_transfers(accounts: DataFrame, transfers: DataFrame, key: str, balan
     land after all debits, so they never fund a debit of the same batch.
     Returns one row per account with its final balance.
 
-    Whether a debit applies depends on every earlier debit of the same
-    account, so each account's debits are folded in one pandas group; the
-    accounts themselves are spread over all tasks.  Debit and credit totals
-    are then plain aggregates joined back to the accounts.
+    Which debits apply is decided by ``guarded_debits``; debit and credit
+    totals are then plain aggregates (map-side combined) joined back to the
+    accounts.
     """
     amount_type = transfers.schema["amount"].dataType.simpleString()
-    src_type = transfers.schema["source"].dataType.simpleString()
-    dst_type = transfers.schema["target"].dataType.simpleString()
-    seq_type = transfers.schema["seq"].dataType.simpleString()
-    t = transfers.join(accounts.select(F.col(key).alias("source"), F.col(balance).cast(amount_type).alias("_open")),
+    t = transfers.join(accounts.select(F.col(key).alias("source"), F.col(balance).cast(amount_type).alias("_r")),
                        "source")
-    moved = t.groupBy("source").applyInPandas(
-        _apply_debits, f"seq {seq_type}, source {src_type}, target {dst_type}, moved {amount_type}")
+    moved = guarded_debits(t.select("seq", "source", "target", "amount", "_r"), max_rounds)
     debits = moved.groupBy(F.col("source").alias(key)).agg(F.sum("moved").alias("_out"))
     credits = moved.groupBy(F.col("target").alias(key)).agg(F.sum("moved").alias("_in"))
     out = accounts.join(debits, key, "left").join(credits, key, "left")
     return out.select(key, (F.col(balance) - F.coalesce("_out", F.lit(0)) + F.coalesce("_in", F.lit(0)))
-                      .cast(balance_type).alias("balance"))
+                      .cast(balance_type).alias("balance"))
\ No newline at end of file

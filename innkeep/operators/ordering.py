@@ -145,3 +145,26 @@ def with_previous(df: DataFrame, key: list[str], order: list[str], values: list[
         out = out.withColumn(prefix + c, F.when(same, prev))
     out = out.withColumn(prefix + "exists", same & (~F.col("_first") | F.col("_before").isNotNull()))
     return out.drop("_pid", "_loc", "_first", "_before", *[f"_lag_{c}" for c in carried])
+
+
+def running_sum_by_key(df: DataFrame, key: list[str], order: list[str], value: str,
+                       name: str = "running_sum") -> DataFrame:
+    """Add the inclusive running sum of ``value`` per ``key`` in ``order``.
+
+    ``order`` should be unique within a key.  A per-key window would sort a
+    key holding a large share of the rows in one task.  Instead the rows are
+    range-sorted by (key, order), so such a key is spread over several
+    partitions, each partition sums locally, and a key's rows in one
+    partition add the key's total from the partitions before it.  Those
+    totals come from a table with one row per (partition, key), in which a
+    key has at most one row per partition.
+    """
+    tagged = _tagged(df, [F.col(c).asc() for c in key + order])
+    per = tagged.groupBy("_pid", *key).agg(F.sum(value).alias("_ps"))
+    before = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select(F.col("_pid").alias("_k_pid"), *[F.col(c).alias(f"_k_{c}") for c in key],
+                     F.sum("_ps").over(before).alias("_off"))
+    cond = [tagged["_pid"] == per["_k_pid"]] + [tagged[c].eqNullSafe(per[f"_k_{c}"]) for c in key]
+    local = Window.partitionBy("_pid", *key).orderBy("_loc").rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(per, cond).withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.sum(value).over(local))
+    return out.drop("_pid", "_loc", "_k_pid", "_off", *[f"_k_{c}" for c in key])

@@ -1,3 +1,4 @@
+import contextlib
 import datetime as dt
 import decimal
 
@@ -66,3 +67,82 @@ def test_transfer_law_two_accounts(spark):
                                "seq bigint, source bigint, target bigint, amount decimal(12,2)")
     got = {r.k: r.balance for r in guarded_transfers(acc, tr, "k", "balance").collect()}
     assert got == {1: decimal.Decimal("9000.00"), 2: decimal.Decimal("1000.00")}
+
+
+@contextlib.contextmanager
+def _ranges_kept_apart(spark):
+    """Stop AQE from merging small sorted ranges, as they would stay apart at
+    scale, so a hot key spans several partitions."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def _sequential_debits(debits, opening):
+    """Debits folded one by one per source in seq order, the definition itself."""
+    moved = {}
+    left = dict(opening)
+    for seq, src, _, amount in sorted(debits, key=lambda d: (d[1], d[0])):
+        ok = left[src] is not None and amount is not None and left[src] >= amount
+        moved[seq] = amount if ok else decimal.Decimal("0.00")
+        if ok:
+            left[src] -= amount
+    return moved
+
+
+def _debit_rows():
+    import random
+    rnd = random.Random(7)
+    opening = {1: decimal.Decimal("5000.00"), 2: decimal.Decimal("120.00"), 3: decimal.Decimal("0.00"),
+               4: decimal.Decimal("900.00"), 5: None, 6: decimal.Decimal("-50.00")}
+    debits = []
+    seq = 0
+    # account 1 holds most debits, in a pattern that refuses one debit per round
+    for i in range(240):
+        amount = decimal.Decimal(rnd.choice(["1.00", "25.00", "40.00", "333.33", "4999.99"]))
+        debits.append((seq, 1, 2, amount))
+        seq += 1
+    for src in (2, 3, 4, 5, 6):
+        for i in range(12):
+            amount = decimal.Decimal(rnd.choice(["10.00", "35.50", "100.00", "0.00"]))
+            debits.append((seq, src, 1, amount))
+            seq += 1
+    debits.append((seq, 4, 1, decimal.Decimal("-300.00")))  # a negative debit raises the balance
+    debits.append((seq + 1, 4, 1, decimal.Decimal("1000.00")))
+    debits.append((seq + 2, 2, 1, None))
+    return debits, opening
+
+
+@pytest.mark.parametrize("rounds", [0, 1, 8, 500])
+def test_guarded_debits_equal_sequential_fold(spark, rounds):
+    from innkeep.operators.changes import guarded_debits
+    debits, opening = _debit_rows()
+    rows = [(s, src, t, a, opening[src]) for s, src, t, a in debits]
+    df = spark.createDataFrame(rows, "seq bigint, source bigint, target bigint, amount decimal(12,2), "
+                                     "_r decimal(12,2)").repartition(5)
+    with _ranges_kept_apart(spark):
+        got = {r.seq: r.moved for r in guarded_debits(df, max_rounds=rounds).collect()}
+    assert len(got) == len(debits)
+    assert got == _sequential_debits(debits, opening)
+
+
+def test_running_sum_by_key_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from innkeep.operators.ordering import running_sum_by_key
+    rows = [(1 if i % 3 else (i % 7) + 2, i, i % 11) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, o int, v int")
+    want, acc = {}, {}
+    for k, o, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        acc[k] = acc.get(k, 0) + v
+        want[(k, o)] = acc[k]
+    with _ranges_kept_apart(spark):
+        parts = df.orderBy("k", "o").select(F.spark_partition_id().alias("p"), "k").where("k = 1")
+        assert parts.select("p").distinct().count() > 1
+        got = running_sum_by_key(df, ["k"], ["o"], "v", "rs")
+        assert got.columns == ["k", "o", "v", "rs"]
+        assert {(r.k, r.o): r.rs for r in got.collect()} == want
