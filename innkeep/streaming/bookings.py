@@ -174,16 +174,27 @@ def audit_batch(batch: DataFrame, prior: DataFrame, snapshot: DataFrame) -> tupl
     return emitted, state
 
 
-def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """Latest state per booking from the state deltas of batches before ``batch_id``."""
-    d = spark.read.parquet(root).where(F.col("batch_id") < batch_id)
-    cols = [c for c in d.columns if c not in ("booking_id", "batch_id")]
-    return d.groupBy("booking_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("_s")).select(
+def _fold_state(rows: DataFrame) -> DataFrame:
+    """Latest state per booking: the row of the highest ``batch_id``."""
+    cols = [c for c in rows.columns if c not in ("booking_id", "batch_id")]
+    return rows.groupBy("booking_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("_s")).select(
         "booking_id", *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
+def _state_rows(spark: SparkSession, root: str, base: int, upto: int) -> DataFrame:
+    """State rows of the base written at batch ``base`` (all batches before
+    it; none when ``base`` is 0) and the deltas of batches ``base`` to
+    ``upto - 1``, each tagged with the batch it stands for."""
+    d = spark.read.parquet(f"{root}/deltas").where((F.col("batch_id") >= base) & (F.col("batch_id") < upto))
+    if base == 0:
+        return d
+    b = spark.read.parquet(f"{root}/base/upto={base}").withColumn("batch_id", F.lit(base - 1))
+    return b.unionByName(d)
+
+
 def booking_change_stream_audit(spark: SparkSession, folder: str, out: str | None = None,
-                                files_per_batch: int | None = None, method: str = "table") -> DataFrame:
+                                files_per_batch: int | None = None, method: str = "table",
+                                compact_every: int = 16) -> DataFrame:
     """Emit only booking changes that really alter a booking, keeping each
     booking's last state across micro-batches and restarts; emitted rows
     are appended to an audit table.
@@ -191,6 +202,9 @@ def booking_change_stream_audit(spark: SparkSession, folder: str, out: str | Non
     ``method="table"`` resolves each micro-batch with joins and keeps the
     state as per-batch delta tables (written under the batch id, so a
     replayed batch overwrites its own output); the work stays in the JVM.
+    Every ``compact_every`` batches the previous base and the deltas since
+    are folded into a new base table, so a batch reads one base and fewer
+    than ``compact_every`` deltas, not the whole history.
     ``method="state_store"`` keeps the state in Spark's state store with
     ``applyInPandasWithState``, which costs one Python call per booking and
     batch but reads no history.
@@ -209,13 +223,19 @@ def booking_change_stream_audit(spark: SparkSession, folder: str, out: str | Non
                     "departure timestamp_ntz, country_id int")
     # An empty delta under batch -1 gives the state table its schema before
     # the first batch; rewriting it on a restart changes nothing.
-    spark.createDataFrame([], state_schema).write.mode("overwrite").parquet(f"{state_root}/batch_id=-1")
+    spark.createDataFrame([], state_schema).write.mode("overwrite").parquet(f"{state_root}/deltas/batch_id=-1")
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        prior = _state_before(spark, state_root, batch_id)
+        # Micro-batch ids are consecutive, so the batch at each multiple of
+        # compact_every runs after all batches before it and writes the base.
+        base = batch_id // compact_every * compact_every
+        if base > 0 and batch_id == base:
+            folded = _fold_state(_state_rows(spark, state_root, base - compact_every, base))
+            folded.write.mode("overwrite").parquet(f"{state_root}/base/upto={base}")
+        prior = _fold_state(_state_rows(spark, state_root, base, batch_id))
         emitted, state = audit_batch(df, prior, snapshot)
         emitted.write.mode("overwrite").parquet(f"{out}/audit/batch_id={batch_id}")
-        state.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        state.write.mode("overwrite").parquet(f"{state_root}/deltas/batch_id={batch_id}")
 
     spark.createDataFrame([], AUDIT_OUTPUT).write.mode("overwrite").parquet(f"{out}/audit/batch_id=-1")
     run_available(stream.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")

@@ -112,3 +112,40 @@ def test_audit_stream_survives_restart(spark, odd, tmp_path, method):
     got = booking_change_stream_audit(spark, root, out=out, method=method, files_per_batch=1).collect()
     assert len(got) == len({r.change_seq for r in got})
     assert {(r.change_seq, r.booking_id, r.op) for r in got} == _brute_force_audit(spark, odd)
+
+
+def test_audit_stream_compacts_state_across_many_batches(spark, odd, tmp_path):
+    import time
+
+    root = str(tmp_path / "tables")
+    spark.read.parquet(f"{odd}/bookings.parquet").write.parquet(f"{root}/bookings.parquet")
+    ch = spark.read.parquet(f"{odd}/booking_changes.parquet")
+    cuts = [None, *ch.approxQuantile("change_seq", [i / 7 for i in range(1, 7)], 0.0), None]
+    ranges = []
+    for lo, hi in zip(cuts, cuts[1:]):
+        r = ch
+        if lo is not None:
+            r = r.where(F.col("change_seq") > lo)
+        if hi is not None:
+            r = r.where(F.col("change_seq") <= hi)
+        ranges.append(r.coalesce(1))
+    path = f"{root}/booking_changes.parquet"
+    out = str(tmp_path / "audit")
+
+    def deliver(parts):
+        # one file per write, in change order: the file source takes files
+        # in the order they were written
+        for r in parts:
+            r.write.mode("append").parquet(path)
+            time.sleep(0.05)
+
+    # seven ranges and a repeated copy of the first, one micro-batch each,
+    # with a restart after four: bases are folded at batches 2, 4 and 6
+    deliver(ranges[:4])
+    booking_change_stream_audit(spark, root, out=out, files_per_batch=1, compact_every=2)
+    deliver(ranges[4:] + ranges[:1])
+    got = booking_change_stream_audit(spark, root, out=out, files_per_batch=1, compact_every=2).collect()
+    assert len(got) == len({r.change_seq for r in got})
+    assert {(r.change_seq, r.booking_id, r.op) for r in got} == _brute_force_audit(spark, odd)
+    bases = spark.read.parquet(f"{out}/state/base").select("upto").distinct().collect()
+    assert sorted(r.upto for r in bases) == [2, 4, 6]
