@@ -1,3 +1,5 @@
+import collections
+
 import pytest
 
 from innkeep.plans import loads as L
@@ -109,3 +111,44 @@ def test_booking_import_counts(spark, odd):
     ids = {r.booking_id for r in b.select("booking_id").collect()}
     new = {r.booking_id for r in L.booking_batch(spark, odd).collect()} - ids
     assert res["bookings"] == b.count() + len(new)
+
+
+def test_insert_item_defaults_fills_only_omitted_columns(spark, odd):
+    import datetime as dt
+    import decimal
+
+    given = ["item_id", "booking_id", "quantity", "price", "service_text"]
+    batch = L.item_batch(spark, odd).select(*given).collect()
+    got = L.insert_item_defaults(spark, odd).collect()
+    assert len(got) == len(batch)
+    defaults = {"account": 0, "discount": decimal.Decimal("0.00"), "staff_id": 0,
+                "recorded_at": dt.datetime(2000, 1, 1), "service_id": None}
+    for r in got:
+        assert {c: r[c] for c in defaults} == defaults
+    # supplied values, NULLs included, arrive unchanged
+    assert collections.Counter(tuple(r[c] for c in given) for r in got) == collections.Counter(tuple(r) for r in batch)
+
+
+def test_items_with_batch_keeps_every_row(spark, odd):
+    got = L.items_with_batch(spark, odd)
+    assert got.columns == ["source"] + L.ITEM_COLUMNS
+    rows = got.collect()
+    stored = spark.read.parquet(f"{odd}/booking_items.parquet").select(*L.ITEM_COLUMNS).collect()
+    batch = L.item_batch(spark, odd).select(*L.ITEM_COLUMNS).collect()
+    table_rows = collections.Counter(tuple(r)[1:] for r in rows if r.source == "table")
+    batch_rows = collections.Counter(tuple(r)[1:] for r in rows if r.source == "batch")
+    assert table_rows == collections.Counter(tuple(r) for r in stored)
+    assert batch_rows == collections.Counter(tuple(r) for r in batch)
+    assert len(rows) == len(stored) + len(batch)
+
+
+def test_booking_date_rule_on_write_brute_force(spark, odd):
+    known = {r.booking_id for r in spark.read.parquet(f"{odd}/bookings.parquet").select("booking_id").collect()}
+    want = {}
+    for r in L.booking_batch(spark, odd).collect():
+        refused = r.arrival is not None and r.departure is not None and r.departure <= r.arrival
+        want[(r.file_name, r.line_no)] = (r.booking_id, r.booking_id in known, not refused, 1644 if refused else None)
+    got = {(r.file_name, r.line_no): (r.booking_id, r.is_update, r.accepted, r.code)
+           for r in L.booking_date_rule_on_write(spark, odd).collect()}
+    assert got == want
+    assert any(not v[2] for v in want.values()) and any(v[2] for v in want.values())

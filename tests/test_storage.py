@@ -86,3 +86,37 @@ def test_point_lookup(spark, odd):
 
 def test_sample_bookings(spark, odd):
     assert S.sample_bookings(spark, odd).count() == 50
+
+
+def test_address_cleanup_brute_force(spark, odd, tmp_path):
+    key = ["street", "house_number", "postcode", "city", "state"]
+    addresses = {tuple(r) for r in spark.read.parquet(f"{odd}/addresses.parquet").collect()}
+    cols = spark.read.parquet(f"{odd}/addresses.parquet").columns
+    survivor = {}
+    for r in addresses:
+        row = dict(zip(cols, r))
+        k = tuple(row[c] for c in key)
+        if row["address_id"] is not None:
+            survivor[k] = min(survivor.get(k, row["address_id"]), row["address_id"])
+        else:
+            survivor.setdefault(k, None)
+    out = str(tmp_path / "clean")
+    got = S.address_cleanup(spark, odd, out=out)
+    assert got.columns == ["address_id", *key]
+    assert collections.Counter((r.address_id, *[r[c] for c in key]) for r in got.collect()) == \
+        collections.Counter((v, *k) for k, v in survivor.items())
+    # each address id maps to the survivor of its natural key; an id found
+    # under several natural keys maps to the smallest of their survivors
+    to = {}
+    for r in addresses:
+        row = dict(zip(cols, r))
+        if row["address_id"] is not None:
+            to.setdefault(row["address_id"], set()).add(survivor[tuple(row[c] for c in key)])
+    persons = spark.read.parquet(f"{odd}/persons.parquet").distinct().collect()
+    moved = collections.Counter((r.person_id, r.address_id) for r in spark.read.parquet(f"{out}/persons").collect())
+    want = collections.Counter()
+    for p in persons:
+        want[(p.person_id, min(to.get(p.address_id, {p.address_id})))] += 1
+    assert moved == want
+    report = spark.read.parquet(f"{out}/violations")
+    assert report.columns[:3] == ["table_name", "rule", "code"]
