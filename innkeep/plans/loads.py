@@ -9,6 +9,7 @@ joins, so reference checks are deferred until after loading.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,15 @@ def parsed(spark: SparkSession, folder: str, layout: FileLayout) -> Parsed:
 def _load(spark: SparkSession, folder: str, layout: FileLayout, name: str, out: str | None) -> DataFrame:
     p = parsed(spark, folder, layout)
     out = out or new_output_dir(spark, name)
-    write_table(p.quarantine, out + "/quarantine")
-    return publish(p.rows, name, out + "/rows")
+    # Both tables come from one parse: the checked lines are kept (memory,
+    # then local disk) while the two are written.  Blocks lost with an
+    # executor are recomputed from the lines.
+    p.checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(p.quarantine, out + "/quarantine")
+        return publish(p.rows, name, out + "/rows")
+    finally:
+        p.checked.unpersist()
 
 
 def bookings_file_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
