@@ -149,22 +149,38 @@ def with_previous(df: DataFrame, key: list[str], order: list[str], values: list[
 
 def running_sum_by_key(df: DataFrame, key: list[str], order: list[str], value: str,
                        name: str = "running_sum") -> DataFrame:
-    """Add the inclusive running sum of ``value`` per ``key`` in ``order``.
+    """Add the inclusive running sum of ``value`` per ``key`` in ``order``
+    (see ``running_by_key``)."""
+    return running_by_key(df, key, order, value, name, "sum")
+
+
+def running_by_key(df: DataFrame, key: list[str], order: list[str], value: str, name: str,
+                   how: str = "sum", inclusive: bool = True) -> DataFrame:
+    """Add the running ``how`` (``"sum"`` or ``"max"``) of ``value`` per
+    ``key`` in ``order``, over the rows up to this one (``inclusive``) or
+    before it.  A running sum over no rows is 0, a running max NULL.
 
     ``order`` should be unique within a key.  A per-key window would sort a
     key holding a large share of the rows in one task.  Instead the rows are
     range-sorted by (key, order), so such a key is spread over several
-    partitions, each partition sums locally, and a key's rows in one
-    partition add the key's total from the partitions before it.  Those
-    totals come from a table with one row per (partition, key), in which a
-    key has at most one row per partition.
+    partitions, each partition aggregates locally, and a key's rows in one
+    partition combine with the key's aggregate over the partitions before
+    it.  Those come from a table with one row per (partition, key), in which
+    a key has at most one row per partition.
     """
+    agg = {"sum": F.sum, "max": F.max}[how]
     tagged = _tagged(df, [F.col(c).asc() for c in key + order])
-    per = tagged.groupBy("_pid", *key).agg(F.sum(value).alias("_ps"))
+    per = tagged.groupBy("_pid", *key).agg(agg(value).alias("_pa"))
     before = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     per = per.select(F.col("_pid").alias("_k_pid"), *[F.col(c).alias(f"_k_{c}") for c in key],
-                     F.sum("_ps").over(before).alias("_off"))
+                     agg("_pa").over(before).alias("_off"))
     cond = [tagged["_pid"] == per["_k_pid"]] + [tagged[c].eqNullSafe(per[f"_k_{c}"]) for c in key]
-    local = Window.partitionBy("_pid", *key).orderBy("_loc").rowsBetween(Window.unboundedPreceding, 0)
-    out = tagged.join(per, cond).withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.sum(value).over(local))
+    last = 0 if inclusive else -1
+    local = Window.partitionBy("_pid", *key).orderBy("_loc").rowsBetween(Window.unboundedPreceding, last)
+    here = agg(value).over(local)
+    if how == "sum":
+        total = F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(here, F.lit(0))
+    else:
+        total = F.greatest(F.col("_off"), here)
+    out = tagged.join(per, cond).withColumn(name, total)
     return out.drop("_pid", "_loc", "_k_pid", "_off", *[f"_k_{c}" for c in key])

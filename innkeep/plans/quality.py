@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.text import ci_key
 from innkeep.operators import quality as Q
 from innkeep.operators.constraints import email_shape
+from innkeep.operators.ordering import running_by_key
 from innkeep.sources.store import publish
 from innkeep.sources.tables import ALL_TABLES, SPECS, Tables, table_path
 
@@ -221,3 +222,23 @@ def guests_not_in_bookings(spark: SparkSession, folder: str) -> DataFrame:
     g = t.distinct("guests").where(F.col("guest_id").isNotNull())
     out = g.join(ids, "guest_id", "left_anti").crossJoin(flag).where(~F.coalesce(F.col("_has_null"), F.lit(False)))
     return out.select("guest_id", "first_name", "last_name")
+
+
+def overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays that begin before an earlier stay of the same guest has ended:
+    double bookings of one guest.
+
+    Stays are the distinct (booking, guest, arrival, departure) of bookings
+    with a guest and both dates, departure after arrival, ordered per guest
+    by arrival, booking id and departure.  A stay is reported when its
+    arrival is before the latest departure among the guest's earlier stays;
+    ``overlaps_until`` is that departure.  The latest earlier departure is a
+    running maximum per guest over the range-sorted stays, so no pairs are
+    formed and a guest with very many stays is spread over many tasks.
+    """
+    stays = Tables(spark, folder).bookings.select("booking_id", "guest_id", "arrival", "departure").where(
+        F.col("guest_id").isNotNull() & (F.col("departure") > F.col("arrival"))).distinct()
+    run = running_by_key(stays, ["guest_id"], ["arrival", "booking_id", "departure"], "departure",
+                         "overlaps_until", how="max", inclusive=False)
+    return run.where(F.col("arrival") < F.col("overlaps_until")).select(
+        "booking_id", "guest_id", "arrival", "departure", "overlaps_until")

@@ -139,3 +139,12 @@ CHECK_DATE_ORDER_SQL = """
 SELECT booking_id, arrival, departure, 1644 AS code FROM (SELECT DISTINCT * FROM bookings)
 WHERE arrival IS NOT NULL AND departure IS NOT NULL AND departure <= arrival
 """
+
+OVERLAPPING_STAYS_SQL = """
+WITH s AS (SELECT DISTINCT booking_id, guest_id, arrival, departure FROM bookings
+           WHERE guest_id IS NOT NULL AND departure > arrival),
+r AS (SELECT *, max(departure) OVER (PARTITION BY guest_id ORDER BY arrival, booking_id, departure
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overlaps_until
+      FROM s)
+SELECT booking_id, guest_id, arrival, departure, overlaps_until FROM r WHERE arrival < overlaps_until
+"""

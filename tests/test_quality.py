@@ -28,6 +28,8 @@ CASES = [
     (C.check_length, S.CHECK_LENGTH_SQL, ["table_name", "rule", "code", "record_key", "length"]),
     (C.check_expression, S.CHECK_EXPRESSION_SQL, ["table_name", "rule", "code", "record_key"]),
     (C.check_date_order, S.CHECK_DATE_ORDER_SQL, ["booking_id", "arrival", "departure", "code"]),
+    (Q.overlapping_stays, S.OVERLAPPING_STAYS_SQL,
+     ["booking_id", "guest_id", "arrival", "departure", "overlaps_until"]),
 ]
 
 
@@ -82,3 +84,35 @@ def test_key_cardinality_estimate_within_five_percent(spark, sf):
     for r in Q.key_cardinality_estimate(spark, sf).collect():
         exact = con.execute(f"select count(distinct {r.column_name}) from {r.table_name}").fetchone()[0]
         assert abs(r.estimate - exact) <= 0.05 * exact, (r, exact)
+
+
+def test_overlapping_stays_pairwise(spark, tmp_path):
+    import datetime as dt
+
+
+    from tests.oracle import rows_of
+    d = dt.datetime
+    # made-up stays: guest 1 holds most of them, with chains, ties and gaps
+    rows = [(i, 1, d(2026, 1, 1) + dt.timedelta(days=i // 3), d(2026, 1, 2) + dt.timedelta(days=i // 2), 1)
+            for i in range(1, 400)]
+    rows += [(1000, 2, d(2026, 5, 1), d(2026, 5, 5), 1), (1001, 2, d(2026, 5, 5), d(2026, 5, 9), 1),
+             (1002, 2, d(2026, 5, 4), d(2026, 5, 4), 1), (1003, 3, None, d(2026, 5, 9), 1),
+             (1004, None, d(2026, 5, 1), d(2026, 5, 9), 1), (1005, 2, d(2026, 5, 6), d(2026, 5, 7), 1)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "booking_id bigint, guest_id bigint, arrival timestamp_ntz, "
+                                "departure timestamp_ntz, country_id int").write.parquet(f"{folder}/bookings.parquet")
+    want = []
+    stays = [r for r in rows if r[1] is not None and r[2] is not None and r[3] is not None and r[3] > r[2]]
+    for b in stays:
+        earlier = [c[3] for c in stays if c[1] == b[1] and (c[2], c[0], c[3]) < (b[2], b[0], b[3])]
+        if earlier and b[2] < max(earlier):
+            want.append((b[0], b[1], b[2], b[3], max(earlier)))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = Q.overlapping_stays(spark, folder)
+        assert rows_of(got) == rows_of(spark.createDataFrame(want, got.schema))
+    finally:
+        spark.conf.set(key, old)
+    assert 1005 in {w[0] for w in want} and 1001 not in {w[0] for w in want}
