@@ -4,7 +4,7 @@ import pytest
 
 from innkeep.plans import loads as L
 from innkeep.sources import delimited as D
-from tests import reference_parser as P
+from tests import plain_parser as P
 
 LAYOUTS = {
     "bookings": (D.BOOKING_FILES, {}),
