@@ -333,3 +333,29 @@ def revenue_by_staff(spark: SparkSession, folder: str) -> DataFrame:
     s = t.distinct("staff").select("staff_id", "username")
     return per.join(s, "staff_id", "left").select(
         "staff_id", "username", F.col("item_count").cast("bigint"), money(F.col("_x100")).alias("net"))
+
+
+def guest_stay_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per guest id found in bookings: distinct stays, nights booked
+    (stays whose departure date is after the arrival date), first arrival,
+    last departure and net spend over the items of the guest's bookings
+    (0.00 without items).
+
+    Items are reduced to one row per booking before they meet the
+    (guest, booking) pairs, and the per-guest figures are map-side combined
+    aggregates, so a guest or booking holding a large share of the rows
+    never makes a skewed join.
+    """
+    t = Tables(spark, folder)
+    b = t.distinct("bookings").where(F.col("guest_id").isNotNull())
+    n = nights()
+    h = b.groupBy("guest_id").agg(
+        F.count_distinct("booking_id").alias("stays"),
+        F.coalesce(F.sum(F.when(n > 0, n)), F.lit(0)).alias("nights"),
+        F.min("arrival").alias("first_arrival"), F.max("departure").alias("last_departure"))
+    pairs = b.select("guest_id", "booking_id").distinct()
+    spend = pairs.join(item_sums(t.distinct("booking_items")), "booking_id").groupBy("guest_id").agg(
+        F.sum("net_x100").alias("_x100"))
+    return h.join(spend, "guest_id", "left").select(
+        "guest_id", F.col("stays").cast("bigint"), F.col("nights").cast("bigint"), "first_arrival",
+        "last_departure", F.coalesce(money(F.col("_x100")), F.lit(0).cast(MONEY)).alias("net"))

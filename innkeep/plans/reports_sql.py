@@ -188,3 +188,18 @@ per AS (SELECT i.staff_id, count(*) AS item_count, sum({_NET_X100}) AS x FROM i
 SELECT per.staff_id, s.username, per.item_count, {_money('per.x')} AS net
 FROM per LEFT JOIN s ON per.staff_id = s.staff_id
 """
+
+GUEST_STAY_HISTORY_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM bookings WHERE guest_id IS NOT NULL),
+i AS (SELECT DISTINCT * FROM booking_items),
+s AS (SELECT i.booking_id, sum({_NET_X100}) AS x FROM i GROUP BY i.booking_id),
+p AS (SELECT DISTINCT guest_id, booking_id FROM b),
+n AS (SELECT p.guest_id, sum(s.x) AS x FROM p JOIN s ON p.booking_id = s.booking_id GROUP BY p.guest_id),
+h AS (SELECT guest_id, count(DISTINCT booking_id) AS stays,
+             coalesce(sum(CASE WHEN {_NIGHTS} > 0 THEN {_NIGHTS} END), 0) AS nights,
+             min(arrival) AS first_arrival, max(departure) AS last_departure
+      FROM b GROUP BY guest_id)
+SELECT h.guest_id, h.stays, CAST(h.nights AS BIGINT) AS nights, h.first_arrival, h.last_departure,
+       coalesce({_money('n.x')}, CAST(0 AS DECIMAL(20,2))) AS net
+FROM h LEFT JOIN n ON h.guest_id = n.guest_id
+"""

@@ -30,6 +30,8 @@ CASES = [
     (R.staff_active_first, Q.STAFF_ACTIVE_FIRST_SQL, None),
     (R.occupancy_by_night, Q.OCCUPANCY_BY_NIGHT_SQL, ["night", "occupied_beds"]),
     (R.revenue_by_staff, Q.REVENUE_BY_STAFF_SQL, ["staff_id", "username", "item_count", "net"]),
+    (R.guest_stay_history, Q.GUEST_STAY_HISTORY_SQL,
+     ["guest_id", "stays", "nights", "first_arrival", "last_departure", "net"]),
 ]
 
 
