@@ -32,3 +32,15 @@ def month_bounds(year: int, month: int) -> tuple[_dt.datetime, _dt.datetime]:
 def ntz(value: _dt.datetime) -> Column:
     """A TIMESTAMP_NTZ literal (wall-clock time, no zone)."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def add_days(ts, days) -> Column:
+    """``ts`` moved by ``days`` whole days, keeping the time of day.
+
+    Spark's ``date_add`` returns a DATE and drops the time; adding a
+    day-time interval keeps it.  On literals Catalyst folds the sum into a
+    constant, so a range bound built with it still reaches the Parquet scan.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    n = days if isinstance(days, Column) else F.lit(days)
+    return t + F.make_dt_interval(days=n)

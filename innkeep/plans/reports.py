@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innkeep.functions.dates import month_bounds, nights, ntz
+from innkeep.functions.dates import add_days, month_bounds, nights, ntz
 from innkeep.functions.money import MONEY, money, net_x100
 from innkeep.functions.text import ci_key, full_name
 from innkeep.operators.ordering import running_total as _running_total
@@ -359,3 +359,29 @@ def guest_stay_history(spark: SparkSession, folder: str) -> DataFrame:
     return h.join(spend, "guest_id", "left").select(
         "guest_id", F.col("stays").cast("bigint"), F.col("nights").cast("bigint"), "first_arrival",
         "last_departure", F.coalesce(money(F.col("_x100")), F.lit(0).cast(MONEY)).alias("net"))
+
+
+def front_desk_day_list(spark: SparkSession, folder: str, day: _dt.date = _dt.date(2026, 6, 15)) -> DataFrame:
+    """The front desk's list for one calendar day: every booking arriving or
+    departing that day, with guest name, country and nights.
+
+    ``movement`` is ``arrival`` or ``departure`` (a booking arriving and
+    leaving the same day is listed twice) and ``at`` its time.  Each side is
+    a half-open range on the raw column, pushed to the Parquet scan; guests
+    and countries are left-joined, so unknown references list with NULL
+    names, one row per matching guest and country row.
+    """
+    t = Tables(spark, folder)
+    start = ntz(_dt.datetime(day.year, day.month, day.day))
+    end = add_days(start, 1)
+    b = t.distinct("bookings")
+    moves = None
+    for side in ("arrival", "departure"):
+        m = b.where((F.col(side) >= start) & (F.col(side) < end)).select(
+            F.lit(side).alias("movement"), F.col(side).alias("at"), "booking_id", "guest_id", "country_id",
+            nights().alias("nights"))
+        moves = m if moves is None else moves.unionByName(m)
+    g = t.distinct("guests").select("guest_id", "first_name", "last_name")
+    c = t.distinct("countries").select("country_id", "country")
+    j = moves.join(g, "guest_id", "left").join(c, "country_id", "left")
+    return j.select("movement", "at", "booking_id", full_name().alias("guest"), "country", "nights")

@@ -203,3 +203,17 @@ SELECT h.guest_id, h.stays, CAST(h.nights AS BIGINT) AS nights, h.first_arrival,
        coalesce({_money('n.x')}, CAST(0 AS DECIMAL(20,2))) AS net
 FROM h LEFT JOIN n ON h.guest_id = n.guest_id
 """
+
+FRONT_DESK_DAY_LIST_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bookings),
+g AS (SELECT DISTINCT guest_id, first_name, last_name FROM guests),
+c AS (SELECT DISTINCT country_id, country FROM countries),
+m AS (SELECT 'arrival' AS movement, arrival AS at, booking_id, guest_id, country_id, arrival, departure FROM b
+      WHERE arrival >= TIMESTAMP '2026-06-15 00:00:00' AND arrival < TIMESTAMP '2026-06-16 00:00:00'
+      UNION ALL
+      SELECT 'departure', departure, booking_id, guest_id, country_id, arrival, departure FROM b
+      WHERE departure >= TIMESTAMP '2026-06-15 00:00:00' AND departure < TIMESTAMP '2026-06-16 00:00:00')
+SELECT m.movement, m.at, m.booking_id, g.first_name || ' ' || g.last_name AS guest, c.country,
+       CAST(date_diff('day', CAST(m.arrival AS DATE), CAST(m.departure AS DATE)) AS INTEGER) AS nights
+FROM m LEFT JOIN g ON m.guest_id = g.guest_id LEFT JOIN c ON m.country_id = c.country_id
+"""

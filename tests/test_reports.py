@@ -32,6 +32,7 @@ CASES = [
     (R.revenue_by_staff, Q.REVENUE_BY_STAFF_SQL, ["staff_id", "username", "item_count", "net"]),
     (R.guest_stay_history, Q.GUEST_STAY_HISTORY_SQL,
      ["guest_id", "stays", "nights", "first_arrival", "last_departure", "net"]),
+    (R.front_desk_day_list, Q.FRONT_DESK_DAY_LIST_SQL, ["movement", "at", "booking_id", "guest", "country", "nights"]),
 ]
 
 
@@ -40,3 +41,16 @@ CASES = [
 def test_report_matches_sql(spark, request, which, fn, sql, cols):
     folder = request.getfixturevalue(which)
     assert_same(fn(spark, folder), folder, sql, cols)
+
+
+def test_add_days_keeps_the_time(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from innkeep.functions.dates import add_days
+    df = spark.createDataFrame([(dt.datetime(2026, 2, 28, 23, 30, 5),), (None,)], "ts timestamp_ntz")
+    got = [r.x for r in df.select(add_days("ts", 1).alias("x")).collect()]
+    assert got == [dt.datetime(2026, 3, 1, 23, 30, 5), None]
+    back = df.select(add_days(F.col("ts"), -29).alias("x")).first().x
+    assert back == dt.datetime(2026, 1, 30, 23, 30, 5)
