@@ -70,15 +70,21 @@ def with_rank_and_tile(
     """Add ``rank`` (1 + rows strictly before in ``rank_by``) and optionally
     an ``ntile(tiles)`` number over the total order ``order``.
 
-    Rank is the smallest position among rows with equal ``rank_by`` values;
-    it is found with an aggregate (map-side combined, so a value shared by
-    many rows costs one row per task) and joined back.
+    Rank is the smallest position among rows with equal ``rank_by`` values.
+    It is taken per (partition, value) first, then over the partitions of a
+    value in a table with one row per (partition, value), and joined back on
+    (partition, value): a value shared by a large share of the rows (many
+    bookings with the same amount) is spread over the partitions it spans
+    instead of meeting one row in a single join task.
     """
     tagged = _tagged(df, order)
     off = _offsets(tagged)
     pos = tagged.join(off, "_pid").withColumn("_pos", F.col("_row_off") + F.col("_loc") + 1)
-    first = pos.groupBy(*rank_by).agg(F.min("_pos").alias(rank_name))
-    out = pos.join(first, [pos[c].eqNullSafe(first[c]) for c in rank_by]).drop(*[first[c] for c in rank_by])
+    local = pos.groupBy("_pid", *rank_by).agg(F.min("_pos").alias("_lf"))
+    firsts = local.select(F.col("_pid").alias("_f_pid"), *[F.col(c).alias(f"_f_{c}") for c in rank_by],
+                          F.min("_lf").over(Window.partitionBy(*rank_by)).alias(rank_name))
+    cond = [pos["_pid"] == firsts["_f_pid"]] + [pos[c].eqNullSafe(firsts[f"_f_{c}"]) for c in rank_by]
+    out = pos.join(firsts, cond).drop("_f_pid", *[f"_f_{c}" for c in rank_by])
     out = out.withColumn(rank_name, F.col(rank_name).cast("bigint"))
     if tiles:
         n = F.col("_total")

@@ -146,3 +146,22 @@ def test_running_sum_by_key_spreads_a_hot_key(spark):
         got = running_sum_by_key(df, ["k"], ["o"], "v", "rs")
         assert got.columns == ["k", "o", "v", "rs"]
         assert {(r.k, r.o): r.rs for r in got.collect()} == want
+
+
+def test_rank_with_a_hot_value_spanning_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from innkeep.operators.ordering import with_rank_and_tile
+    # two thirds of the rows share one amount; a few NULL amounts rank together
+    rows = [(i, 25 if i % 3 else i % 50, ) for i in range(3000)] + [(5000 + i, None) for i in range(4)]
+    df = spark.createDataFrame(rows, "id int, amount int")
+    ordered = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
+    want = {}
+    first = {}
+    for p, (i, a) in enumerate(ordered, start=1):
+        first.setdefault(a, p)
+        want[i] = first[a]
+    with _ranges_kept_apart(spark):
+        got = with_rank_and_tile(df, [F.col("amount").desc_nulls_first(), F.col("id").asc()], ["amount"], tiles=3)
+        res = {r.id: r["rank"] for r in got.collect()}
+    assert res == want
