@@ -105,19 +105,41 @@ def running_total(df: DataFrame, order_col: str, value: str, name: str = "runnin
     """Add the sum of ``value`` over all rows whose ``order_col`` is at or
     before this row's (NULL first; equal values share one total).
 
-    Values are first summed per distinct ``order_col`` (map-side combined),
-    then accumulated over the sorted distinct values with partition offsets,
-    and joined back null-safely.
+    The rows are range-sorted by ``order_col``, so equal values are
+    contiguous and a value held by very many rows spans several partitions.
+    Inside a partition a RANGE window sums the rows up to and including the
+    row's value.  A table with one row per partition adds the total of the
+    partitions before it and, for a partition's last value, the rows of that
+    value that continue at the start of the following partitions.  No row
+    is joined on its order value, so a hot value never meets one task.
     """
-    per_key = df.groupBy(order_col).agg(F.sum(value).alias("_v"))
-    tagged = _tagged(per_key, [F.col(order_col).asc_nulls_first()])
-    off = _offsets(tagged, F.col("_v"))
-    local = Window.partitionBy("_pid").orderBy("_loc").rowsBetween(Window.unboundedPreceding, 0)
-    acc = tagged.join(off, "_pid").withColumn(
-        "_cum", F.coalesce(F.col("_sum_off"), F.lit(0)) + F.sum("_v").over(local)
-    ).select(F.col(order_col).alias("_k"), "_cum")
-    out = df.join(acc, df[order_col].eqNullSafe(acc["_k"]), "left").drop("_k")
-    return out.withColumnRenamed("_cum", name)
+    k = F.col(order_col)
+    tagged = _tagged(df, [k.asc_nulls_first()])
+    per = tagged.groupBy("_pid").agg(F.sum(value).alias("_s"), F.min_by(k, "_loc").alias("_first"),
+                                     F.max_by(k, "_loc").alias("_last"))
+    firsts = F.broadcast(per.select("_pid", "_first"))
+    lead = tagged.join(firsts, "_pid").where(k.eqNullSafe(F.col("_first"))).groupBy("_pid").agg(
+        F.sum(value).alias("_fs"))
+    p = per.join(lead, "_pid", "left").withColumn("_fs", F.coalesce("_fs", F.lit(0)))
+    # Partitions that start with the same value are consecutive; within that
+    # group, the ones after a partition hold the continuation of its ties.
+    group = Window.partitionBy("_first")
+    upto = Window.partitionBy("_first").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # The table is small (one row per partition); it is materialised once
+    # because both of its uses below would otherwise rescan the rows.
+    p = p.select("_pid", "_first", "_last", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off"),
+                 F.sum("_fs").over(group).alias("_gt"), F.sum("_fs").over(upto).alias("_ri")).checkpoint()
+    totals = p.select(F.col("_first").alias("_g"), F.col("_gt").alias("_g_gt")).distinct()
+    p = p.join(totals, p["_last"].eqNullSafe(totals["_g"]), "left").select(
+        "_pid", "_last", "_off",
+        F.when(p["_first"].eqNullSafe(p["_last"]), F.col("_gt") - F.col("_ri"))
+        .otherwise(F.coalesce("_g_gt", F.lit(0))).alias("_fwd"))
+    local = Window.partitionBy("_pid").orderBy(k.asc_nulls_first()).rangeBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(p), "_pid").withColumn(
+        name, F.col("_off") + F.coalesce(F.sum(value).over(local), F.lit(0))
+        + F.when(k.eqNullSafe(F.col("_last")), F.col("_fwd")).otherwise(F.lit(0)))
+    return out.drop("_pid", "_loc", "_last", "_off", "_fwd")
 
 
 def with_previous(df: DataFrame, key: list[str], order: list[str], values: list[str],

@@ -165,3 +165,23 @@ def test_rank_with_a_hot_value_spanning_partitions(spark):
         got = with_rank_and_tile(df, [F.col("amount").desc_nulls_first(), F.col("id").asc()], ["amount"], tiles=3)
         res = {r.id: r["rank"] for r in got.collect()}
     assert res == want
+
+
+def test_running_total_with_a_hot_value_spanning_partitions(spark):
+    from innkeep.operators.ordering import running_total
+    # two thirds of the rows share one order value; NULL orders come first
+    rows = [(i, 7 if i % 3 else i % 40, i % 13) for i in range(3000)] + [(9000 + i, None, 5) for i in range(3)]
+    df = spark.createDataFrame(rows, "id int, k int, v int")
+    total = {}
+    for _, k, v in rows:
+        total[k] = total.get(k, 0) + v
+    keys = sorted(total, key=lambda x: (x is not None, x if x is not None else 0))
+    cum, acc = {}, 0
+    for x in keys:
+        acc += total[x]
+        cum[x] = acc
+    with _ranges_kept_apart(spark):
+        got = running_total(df, "k", "v", "rt")
+        assert got.columns == ["id", "k", "v", "rt"]
+        res = {r.id: r.rt for r in got.collect()}
+    assert res == {i: cum[k] for i, k, _ in rows}
