@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.operators.ordering import running_sum_by_key, with_position
+from innkeep.operators.ordering import running_by_key, running_sum_by_key, with_position
 
 
 def with_defaults(rows: DataFrame, schema_columns: Sequence[tuple[str, str]], defaults: dict) -> DataFrame:
@@ -175,9 +175,11 @@ def guarded_debits(debits: DataFrame, max_rounds: int = 8) -> DataFrame:
       refused; the debits after it start the next round with the balance
       left at that point.
 
-    Running sums are taken with the distributed per-key helper, so an
-    account with a large share of all debits is spread over many tasks.
-    Each round is checkpointed.  Accounts with a negative debit (which
+    Running sums, and the running minimum that carries the first refusal
+    to the debits after it, are taken with the distributed per-key helper,
+    so an account with a large share of all debits is spread over many
+    tasks and no debit is joined on its account.  Each round is
+    checkpointed.  Accounts with a negative debit (which
     raises the balance), and any debits still open after ``max_rounds``,
     are folded in ``(source, seq)`` order by a streaming pass over sorted
     partitions, which holds no account in memory.
@@ -196,15 +198,21 @@ def guarded_debits(debits: DataFrame, max_rounds: int = 8) -> DataFrame:
         decided.append(open_.where(F.col("amount") > F.col("_r")).select(
             "seq", "source", "target", zero.alias("moved")))
         c = running_sum_by_key(open_.where(F.col("amount") <= F.col("_r")), ["source"], ["seq"], "amount", "_c")
-        first = c.where(F.col("_c") > F.col("_r")).groupBy(F.col("source").alias("_fs")).agg(
-            F.min_by(F.struct(F.col("seq").alias("k"), (F.col("_c") - F.col("amount")).alias("spent")), "seq")
-            .alias("_f"))
-        j = c.join(first, c["source"] == first["_fs"], "left").checkpoint()
-        before = F.col("_f").isNull() | (F.col("seq") < F.col("_f.k"))
-        decided.append(j.where(before).select("seq", "source", "target", F.col("amount").alias("moved")))
-        decided.append(j.where(F.col("seq") == F.col("_f.k")).select("seq", "source", "target", zero.alias("moved")))
-        open_ = j.where(F.col("seq") > F.col("_f.k")).select(
-            "seq", "source", "target", "amount", (F.col("_r") - F.col("_f.spent")).alias("_r"))
+        # Running sums only grow, so the first refused debit has the
+        # smallest "spent before it" among the refused ones: the running
+        # minimum over earlier refused debits is NULL up to and including
+        # the first refusal, and after it is what the first refusal found
+        # spent.
+        spent = F.when(F.col("_c") > F.col("_r"), F.col("_c") - F.col("amount"))
+        j = running_by_key(c.withColumn("_spent", spent), ["source"], ["seq"], "_spent", "_before",
+                           how="min", inclusive=False).checkpoint()
+        first_or_before = F.col("_before").isNull()
+        decided.append(j.where(first_or_before & F.col("_spent").isNull()).select(
+            "seq", "source", "target", F.col("amount").alias("moved")))
+        decided.append(j.where(first_or_before & F.col("_spent").isNotNull()).select(
+            "seq", "source", "target", zero.alias("moved")))
+        open_ = j.where(~first_or_before).select(
+            "seq", "source", "target", "amount", (F.col("_r") - F.col("_before")).alias("_r"))
     rest = open_.unionByName(sequential.select(*open_.columns))
     schema = ", ".join(f"{c} {rest.schema[c if c != 'moved' else 'amount'].dataType.simpleString()}"
                        for c in out_cols)

@@ -184,9 +184,9 @@ def running_sum_by_key(df: DataFrame, key: list[str], order: list[str], value: s
 
 def running_by_key(df: DataFrame, key: list[str], order: list[str], value: str, name: str,
                    how: str = "sum", inclusive: bool = True) -> DataFrame:
-    """Add the running ``how`` (``"sum"`` or ``"max"``) of ``value`` per
+    """Add the running ``how`` (``"sum"``, ``"min"`` or ``"max"``) of ``value`` per
     ``key`` in ``order``, over the rows up to this one (``inclusive``) or
-    before it.  A running sum over no rows is 0, a running max NULL.
+    before it.  A running sum over no rows is 0, a running min or max NULL.
 
     ``order`` should be unique within a key.  A per-key window would sort a
     key holding a large share of the rows in one task.  Instead the rows are
@@ -196,7 +196,7 @@ def running_by_key(df: DataFrame, key: list[str], order: list[str], value: str,
     it.  Those come from a table with one row per (partition, key), in which
     a key has at most one row per partition.
     """
-    agg = {"sum": F.sum, "max": F.max}[how]
+    agg = {"sum": F.sum, "min": F.min, "max": F.max}[how]
     tagged = _tagged(df, [F.col(c).asc() for c in key + order])
     per = tagged.groupBy("_pid", *key).agg(agg(value).alias("_pa"))
     before = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -208,7 +208,9 @@ def running_by_key(df: DataFrame, key: list[str], order: list[str], value: str,
     here = agg(value).over(local)
     if how == "sum":
         total = F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(here, F.lit(0))
-    else:
+    elif how == "max":
         total = F.greatest(F.col("_off"), here)
+    else:
+        total = F.least(F.col("_off"), here)
     out = tagged.join(per, cond).withColumn(name, total)
     return out.drop("_pid", "_loc", "_k_pid", "_off", *[f"_k_{c}" for c in key])

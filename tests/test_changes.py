@@ -185,3 +185,18 @@ def test_running_total_with_a_hot_value_spanning_partitions(spark):
         assert got.columns == ["id", "k", "v", "rt"]
         res = {r.id: r.rt for r in got.collect()}
     assert res == {i: cum[k] for i, k, _ in rows}
+
+
+def test_running_min_before_each_row(spark):
+    from innkeep.operators.ordering import running_by_key
+    # one hot key; values with NULLs, which the minimum skips
+    rows = [(1 if i % 4 else 2, i, None if i % 7 == 0 else (i * 37) % 101) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k int, o int, v int")
+    want, low = {}, {}
+    for k, o, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        want[(k, o)] = low.get(k)
+        if v is not None:
+            low[k] = v if low.get(k) is None else min(low[k], v)
+    with _ranges_kept_apart(spark):
+        got = running_by_key(df, ["k"], ["o"], "v", "m", how="min", inclusive=False)
+        assert {(r.k, r.o): r.m for r in got.collect()} == want
