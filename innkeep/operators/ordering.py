@@ -214,3 +214,23 @@ def running_by_key(df: DataFrame, key: list[str], order: list[str], value: str,
         total = F.least(F.col("_off"), here)
     out = tagged.join(per, cond).withColumn(name, total)
     return out.drop("_pid", "_loc", "_k_pid", "_off", *[f"_k_{c}" for c in key])
+
+
+def with_group_min(df: DataFrame, key: list[str], value: str, name: str) -> DataFrame:
+    """Add the minimum of ``value`` over all rows with the same ``key``
+    (NULL equal to NULL) to every row.
+
+    A join of the rows to one row per key, or a window per key, would put a
+    key holding a large share of the rows in one task.  The rows are
+    range-sorted by the key instead, so such a key spans several
+    partitions; the minimum is taken per (partition, key), then over a
+    key's partitions in a table with one row per (partition, key), and
+    joined back on (partition, key).
+    """
+    tagged = _tagged(df, [F.col(c).asc() for c in key])
+    local = tagged.groupBy("_pid", *key).agg(F.min(value).alias("_lm"))
+    firsts = local.select(F.col("_pid").alias("_g_pid"), *[F.col(c).alias(f"_g_{c}") for c in key],
+                          F.min("_lm").over(Window.partitionBy(*key)).alias(name))
+    cond = [tagged["_pid"] == firsts["_g_pid"]] + [tagged[c].eqNullSafe(firsts[f"_g_{c}"]) for c in key]
+    out = tagged.join(firsts, cond)
+    return out.drop("_pid", "_loc", "_g_pid", *[f"_g_{c}" for c in key])

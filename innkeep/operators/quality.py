@@ -14,6 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innkeep.operators.ordering import with_group_min
+
 
 def find_orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str,
                  exempt: Iterable = ()) -> DataFrame:
@@ -67,11 +69,13 @@ def remap_map(df: DataFrame, natural_key: Sequence[str], id_col: str) -> DataFra
     """Map ``old id -> surviving id`` for every id that is not a survivor.
 
     An id held by rows of several natural keys maps to the smallest of those
-    keys' survivors.  The map has one row per old id.
+    keys' survivors.  The map has one row per old id.  Each row learns its
+    key's survivor through ``with_group_min``, so a natural key shared by a
+    large share of the rows (one address copied many times) is spread over
+    several tasks instead of being joined in one.
     """
-    s = survivors(df, natural_key, id_col)
-    cond = [df[c].eqNullSafe(s[c]) for c in natural_key]
-    m = df.join(s, cond).groupBy(df[id_col].alias("_old")).agg(F.min("_survivor").alias("_new"))
+    rows = with_group_min(df.select(id_col, *natural_key), list(natural_key), id_col, "_survivor")
+    m = rows.groupBy(F.col(id_col).alias("_old")).agg(F.min("_survivor").alias("_new"))
     return m.where(F.col("_old") != F.col("_new"))
 
 

@@ -116,3 +116,30 @@ def test_overlapping_stays_pairwise(spark, tmp_path):
     finally:
         spark.conf.set(key, old)
     assert 1005 in {w[0] for w in want} and 1001 not in {w[0] for w in want}
+
+
+def test_remap_with_a_hot_natural_key(spark):
+    from innkeep.operators.quality import remap_map
+    # made-up addresses: one street holds two thirds of the ids; a few ids
+    # appear under two natural keys, and NULL parts compare equal
+    rows = [(i, "Main St" if i % 3 else f"Side {i % 17}", None if i % 5 == 0 else "1", "8000")
+            for i in range(10, 3000)]
+    rows += [(11, "Side 3", "1", "8000"), (2, None, None, None), (3, None, None, None)]
+    df = spark.createDataFrame(rows, "address_id bigint, street string, house_number string, postcode string")
+    key = ["street", "house_number", "postcode"]
+    survivor = {}
+    for i, *k in rows:
+        survivor[tuple(k)] = min(survivor.get(tuple(k), i), i)
+    new = {}
+    for i, *k in rows:
+        new[i] = min(new.get(i, survivor[tuple(k)]), survivor[tuple(k)])
+    want = {i: n for i, n in new.items() if i != n}
+    key_conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key_conf)
+    spark.conf.set(key_conf, "false")
+    try:
+        got = {r._old: r._new for r in remap_map(df, key, "address_id").collect()}
+    finally:
+        spark.conf.set(key_conf, old)
+    assert got == want
+    assert got[3] == 2
