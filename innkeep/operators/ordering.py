@@ -121,20 +121,20 @@ def running_total(df: DataFrame, order_col: str, value: str, name: str = "runnin
     lead = tagged.join(firsts, "_pid").where(k.eqNullSafe(F.col("_first"))).groupBy("_pid").agg(
         F.sum(value).alias("_fs"))
     p = per.join(lead, "_pid", "left").withColumn("_fs", F.coalesce("_fs", F.lit(0)))
-    # Partitions that start with the same value are consecutive; within that
-    # group, the ones after a partition hold the continuation of its ties.
+    # Partitions that start with the same value are consecutive.  A
+    # partition made of one value finds its ties in the later members of
+    # that group; otherwise its last value continues only into the group
+    # that starts with the next partition.
     group = Window.partitionBy("_first")
     upto = Window.partitionBy("_first").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # The table is small (one row per partition); it is materialised once
-    # because both of its uses below would otherwise rescan the rows.
+    seq = Window.orderBy("_pid")
+    before = seq.rowsBetween(Window.unboundedPreceding, -1)
     p = p.select("_pid", "_first", "_last", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off"),
-                 F.sum("_fs").over(group).alias("_gt"), F.sum("_fs").over(upto).alias("_ri")).checkpoint()
-    totals = p.select(F.col("_first").alias("_g"), F.col("_gt").alias("_g_gt")).distinct()
-    p = p.join(totals, p["_last"].eqNullSafe(totals["_g"]), "left").select(
-        "_pid", "_last", "_off",
-        F.when(p["_first"].eqNullSafe(p["_last"]), F.col("_gt") - F.col("_ri"))
-        .otherwise(F.coalesce("_g_gt", F.lit(0))).alias("_fwd"))
+                 F.sum("_fs").over(group).alias("_gt"), F.sum("_fs").over(upto).alias("_ri"))
+    nxt_first, nxt_gt = F.lead("_first").over(seq), F.lead("_gt").over(seq)
+    p = p.select("_pid", "_last", "_off", F.when(
+        F.col("_first").eqNullSafe(F.col("_last")), F.col("_gt") - F.col("_ri")).when(
+        nxt_first.eqNullSafe(F.col("_last")), nxt_gt).otherwise(F.lit(0)).alias("_fwd"))
     local = Window.partitionBy("_pid").orderBy(k.asc_nulls_first()).rangeBetween(Window.unboundedPreceding, 0)
     out = tagged.join(F.broadcast(p), "_pid").withColumn(
         name, F.col("_off") + F.coalesce(F.sum(value).over(local), F.lit(0))
