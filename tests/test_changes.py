@@ -200,3 +200,20 @@ def test_running_min_before_each_row(spark):
     with _ranges_kept_apart(spark):
         got = running_by_key(df, ["k"], ["o"], "v", "m", how="min", inclusive=False)
         assert {(r.k, r.o): r.m for r in got.collect()} == want
+
+
+def test_sequential_fold_carries_balances_across_arrow_batches(spark):
+    from innkeep.operators.changes import guarded_debits
+    debits, opening = _debit_rows()
+    rows = [(s, src, t, a, opening[src]) for s, src, t, a in debits]
+    df = spark.createDataFrame(rows, "seq bigint, source bigint, target bigint, amount decimal(12,2), "
+                                     "_r decimal(12,2)")
+    # batches of three rows, so every account's debits span many batches
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        got = {r.seq: r.moved for r in guarded_debits(df, max_rounds=0).collect()}
+    finally:
+        spark.conf.set(key, old)
+    assert got == _sequential_debits(debits, opening)
