@@ -120,3 +120,22 @@ def test_address_cleanup_brute_force(spark, odd, tmp_path):
     assert moved == want
     report = spark.read.parquet(f"{out}/violations")
     assert report.columns[:3] == ["table_name", "rule", "code"]
+
+
+def test_partitioned_write_splits_a_busy_month(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from innkeep.sources.snapshots import partitioned_write
+    # made-up stays: most of them arrive in one month
+    rows = [(i, dt.datetime(2026, 6, 1) + dt.timedelta(minutes=i) if i % 10 else dt.datetime(2026, 1 + i % 12, 3))
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "booking_id bigint, arrival timestamp_ntz").repartition(4)
+    df = df.withColumn("arrival_month", F.date_format("arrival", "yyyy-MM"))
+    path = str(tmp_path / "by_month")
+    partitioned_write(df, path, "arrival_month", "arrival")
+    june = [f for f in os.listdir(os.path.join(path, "arrival_month=2026-06")) if f.endswith(".parquet")]
+    assert len(june) > 1
+    back = spark.read.parquet(path)
+    assert back.count() == len(rows)
+    assert rows_of(back.select("booking_id", "arrival")) == rows_of(df.select("booking_id", "arrival"))
