@@ -184,12 +184,23 @@ def _fold_state(rows: DataFrame) -> DataFrame:
 def _state_rows(spark: SparkSession, root: str, base: int, upto: int) -> DataFrame:
     """State rows of the base written at batch ``base`` (all batches before
     it; none when ``base`` is 0) and the deltas of batches ``base`` to
-    ``upto - 1``, each tagged with the batch it stands for."""
-    d = spark.read.parquet(f"{root}/deltas").where((F.col("batch_id") >= base) & (F.col("batch_id") < upto))
-    if base == 0:
-        return d
-    b = spark.read.parquet(f"{root}/base/upto={base}").withColumn("batch_id", F.lit(base - 1))
-    return b.unionByName(d)
+    ``upto - 1``, each tagged with the batch it stands for.
+
+    Only those delta folders are read (with the empty seed under batch -1
+    when there is no base), so listing files costs at most
+    ``compact_every`` folders however long the stream has run.
+    """
+    first = -1 if base == 0 else base
+    paths = [f"{root}/deltas/batch_id={i}" for i in range(first, upto)]
+    parts = []
+    if paths:
+        parts.append(spark.read.option("basePath", f"{root}/deltas").parquet(*paths))
+    if base > 0:
+        parts.append(spark.read.parquet(f"{root}/base/upto={base}").withColumn("batch_id", F.lit(base - 1)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def booking_change_stream_audit(spark: SparkSession, folder: str, out: str | None = None,
