@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,7 +24,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or write intermediate tables put them below this
-    folder, which on a cluster must be visible to every executor.
+    folder, which on a cluster must be visible to every executor.  Only a
+    session that runs in a single process may leave the setting out; it gets a
+    temporary folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -31,6 +35,9 @@ def shared_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir() or path
+    if not path and re.fullmatch(r"local(\[.*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="innkeep-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
