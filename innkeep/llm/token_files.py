@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,12 @@ from innkeep.sources.tables import read_table
 BLOCK = 256
 # Share of a block's ids, in percent, that its width must fit.
 FITTING = 90
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+CACHED_PIECES = 1_500_000
+# The pattern by which word-end tokenizers of this kind split words into pieces.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Words of ASCII and Latin letters, whose lower case and normal form are beyond doubt.
+PLAIN = regex.compile(r"[\n!-~\u00c0-\u024f]*")
 FRAME_DOCS = 500
 
 
@@ -90,21 +96,32 @@ def read_frames(source) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
 
 class WordCache(dict):
     """Ids of each word between two blanks.  The tokenizer drops white space and
-    never joins across it, so a text's ids are those of its words in turn."""
+    never joins across it, so a text's ids are those of its words in turn.  A word
+    of common letters and marks has the ids of its pieces in lower case, which
+    many words share."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.pieces: dict[str, bytes] = {}
+
+    def encode_new(self, texts: list[str], known: dict[str, bytes]) -> None:
+        for start in range(0, len(texts), 10_000):
+            part = texts[start:start + 10_000]
+            for text, code in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
+                known[text] = np.array(code.ids, "<u4").tobytes()
 
     def add(self, words: set[str]) -> None:
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        for known, most in ((self, CACHED_WORDS), (self.pieces, CACHED_PIECES)):
+            if len(known) > most:
+                known.clear()
         new = [w for w in words if w not in self]
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, code in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                self[word] = np.array(code.ids, "<u4").tobytes()
+        plain = {w: PIECES.findall(w.lower()) for w in new if PLAIN.fullmatch(w) and "<|" not in w}
+        self.encode_new([w for w in new if w not in plain], self)
+        self.encode_new([*set().union(*plain.values()).difference(self.pieces)], self.pieces)
+        for word, pieces in plain.items():
+            self[word] = b"".join(map(self.pieces.__getitem__, pieces))
 
 
 @functools.lru_cache(maxsize=2)
