@@ -48,14 +48,14 @@ def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return names
 
 
-def prefix_names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the strings of SHORT and of LENGTH bytes at each place where they fit."""
+def prefix_names(data: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """For each of the ascending sizes, names of the strings of so many bytes at each place where they fit."""
     names, width, made = data.astype(np.uint64) + np.uint64(1), 1, []
-    for size in (SHORT, LENGTH):
+    for size in sizes:
         while 2 * width <= size:
             names, width = _join(names[:-width], names[width:]), 2 * width
         made.append(_join(names[:width - size], names[size - width:]))
-    return made[0], made[1]
+    return made
 
 
 class Batch:
@@ -79,13 +79,14 @@ class Batch:
         if not len(data):
             return
         left = np.repeat(self.ends, sizes) - np.arange(len(data))
-        short, full = prefix_names(data)
+        short, *full = prefix_names(data, (SHORT, LENGTH) if len(answers) > 1 else (SHORT,))
         sampled = np.zeros(len(data) + PERIOD, bool)
         sampled[(np.arange(0, len(data), PERIOD)[:, None] + COVER).ravel()] = True
         sampled = np.flatnonzero(sampled[:len(short)] & (left[:len(short)] >= SHORT))
         self.open_names = short[sampled]
         if len(answers) == 1:
             return
+        full = full[0]
         ahead = np.zeros(len(data) + PERIOD + 1, np.int64)
         ahead[sampled[(self._answered(answers[1]) & REPEATED) > 0] + 1] = 1
         ahead = np.cumsum(ahead)
@@ -132,7 +133,8 @@ def batch_texts(docs: DataFrame) -> DataFrame:
         def made() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([size], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
-                 pa.array([texts], pa.list_(pa.binary()))], names=["batch", "size", "ids", "texts"])
+                 pa.array([[len(t) for t in texts]], pa.list_(pa.int64())), pa.array([b"".join(texts)])],
+                names=["batch", "size", "ids", "sizes", "data"])
 
         for batch in batches:
             for key, text in zip(*batch.columns, strict=True):
@@ -146,8 +148,8 @@ def batch_texts(docs: DataFrame) -> DataFrame:
             yield made()
 
     spark, name = docs.sparkSession, f"text_batches_{uuid.uuid4().hex}"
-    (docs.mapInArrow(run, "batch long, size long, ids array<long>, texts array<binary>")
-     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch")
+    (docs.mapInArrow(run, "batch long, size long, ids array<long>, sizes array<long>, data binary")
+     .write.option("parquet.enable.dictionary", "false").bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch")
      .option("path", new_output_dir(spark, "text-batches")).saveAsTable(name))
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # the files stay; only the catalog forgets them
@@ -158,7 +160,9 @@ def each_batch(function: Callable[[int, list, Batch], pa.RecordBatch]) -> Callab
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for i in range(rows.num_rows):
-                number, ids, texts, *answers = (column[i].as_py() for column in rows.columns)
+                number, ids, sizes, data, *answers = (column[i].as_py() for column in rows.columns)
+                ends = np.cumsum(sizes).tolist()
+                texts = [data[end - size:end] for end, size in zip(ends, sizes, strict=True)]
                 answers = [np.frombuffer(b"".join(x["flags"] for x in a or []), np.uint8) for a in answers]
                 yield function(number, ids, Batch(texts, answers))
     return run
