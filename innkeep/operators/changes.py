@@ -139,92 +139,59 @@ def cascade_update(child: DataFrame, fk: str, key_map: DataFrame) -> DataFrame:
                       if c == fk else F.col(c) for c in child.columns])
 
 
-def _fold_sorted(batches):
-    """Fold debits that arrive sorted by (source, seq), carrying each
-    account's remaining balance from row to row and from batch to batch, so
-    an account's debits are never held in memory together."""
-    import pandas as pd
-
-    current, left = None, None
-    for pdf in batches:
-        moved = []
-        for src, opening, amount in zip(pdf["source"], pdf["_r"], pdf["amount"]):
-            if src != current:
-                current, left = src, opening
-            ok = left is not None and not pd.isna(left) and left >= amount
-            moved.append(amount if ok else amount * 0)
-            if ok:
-                left = left - amount
-        yield pd.DataFrame({"seq": pdf["seq"].values, "source": pdf["source"].values,
-                            "target": pdf["target"].values, "moved": moved})
-
-
-def guarded_debits(debits: DataFrame, max_rounds: int = 8) -> DataFrame:
+def guarded_debits(debits: DataFrame) -> DataFrame:
     """Decide which debits move their amount: ``debits`` holds
     ``(seq, source, target, amount, _r)`` with ``_r`` the source's opening
     balance; the result is ``(seq, source, target, moved)``.
 
-    Per source in ``seq`` order (unique per source), a debit applies when
-    the balance left covers it.  This is exact but computed in rounds of
-    distributed steps instead of one sequential pass per account:
-
-    * the balance left only falls, so a debit larger than it can never
-      apply and is refused at once;
-    * of the others, every debit whose running sum fits the balance applies
-      (all debits before it applied), and the first that does not fit is
-      refused; the debits after it start the next round with the balance
-      left at that point.
-
-    Running sums, and the running minimum that carries the first refusal
-    to the debits after it, are taken with the distributed per-key helper,
-    so an account with a large share of all debits is spread over many
-    tasks and no debit is joined on its account.  Each round is
-    checkpointed.  Accounts with a negative debit (which
-    raises the balance), and any debits still open after ``max_rounds``,
-    are folded in ``(source, seq)`` order by a streaming pass over sorted
-    partitions, which holds no account in memory.
+    Per source in ``seq`` order (unique per source), a debit applies when the
+    balance left covers it.  NULL, zero and negative amounts move nothing.
+    This is decided in rounds.  Let k be the largest power of two, in units of
+    the last decimal, that the balance left covers:
+
+    * debits below k apply as long as their running sum leaves k or more;
+    * larger ones are refused as long as the balance left doesn't cover them;
+    * the first debit that ends either state still applies, and leaves less
+      than k.  The debits after it start the next round.
+
+    So the balance at least drops below the next power of two in each round,
+    and the rounds are as many as the balance has bits at most.  Running sums,
+    and the running minimum that carries the first such debit to those after
+    it, are taken with the distributed per-key helper, so an account with a
+    large share of all debits is spread over many tasks.
     """
-    zero = F.lit(0).cast(debits.schema["amount"].dataType)
-    out_cols = ["seq", "source", "target", "moved"]
-    null_side = F.col("amount").isNull() | F.col("_r").isNull()
-    decided = [debits.where(null_side).select("seq", "source", "target", zero.alias("moved"))]
-    live = debits.where(~null_side)
-    negative = live.where(F.col("amount") < 0).select("source").distinct()
-    sequential = live.join(negative, "source", "left_semi")
-    open_ = live.join(negative, "source", "left_anti")
-    for _ in range(max_rounds):
+    amount_type = debits.schema["amount"].dataType
+    unit = F.lit(10 ** getattr(amount_type, "scale", 0))
+    open_ = debits.withColumn("_a", (F.col("amount") * unit).cast("long")).withColumn(
+        "_b", (F.col("_r") * unit).cast("long"))
+    result = ["seq", "source", "target", "amount", "_a", F.col("_applies")]
+    hopeless = ~F.coalesce((F.col("_a") > 0) & (F.col("_a") <= F.col("_b")), F.lit(False))
+    decided = []
+    while True:
+        decided.append(open_.where(hopeless).withColumn("_applies", F.lit(False)).select(*result))
+        open_ = open_.where(~hopeless)
         if open_.isEmpty():
             break
-        decided.append(open_.where(F.col("amount") > F.col("_r")).select(
-            "seq", "source", "target", zero.alias("moved")))
-        c = running_sum_by_key(open_.where(F.col("amount") <= F.col("_r")), ["source"], ["seq"], "amount", "_c")
-        # Running sums only grow, so the first refused debit has the
-        # smallest "spent before it" among the refused ones: the running
-        # minimum over earlier refused debits is NULL up to and including
-        # the first refusal, and after it is what the first refusal found
-        # spent.
-        spent = F.when(F.col("_c") > F.col("_r"), F.col("_c") - F.col("amount"))
-        j = running_by_key(c.withColumn("_spent", spent), ["source"], ["seq"], "_spent", "_before",
-                           how="min", inclusive=False).checkpoint()
-        first_or_before = F.col("_before").isNull()
-        decided.append(j.where(first_or_before & F.col("_spent").isNull()).select(
-            "seq", "source", "target", F.col("amount").alias("moved")))
-        decided.append(j.where(first_or_before & F.col("_spent").isNotNull()).select(
-            "seq", "source", "target", zero.alias("moved")))
-        open_ = j.where(~first_or_before).select(
-            "seq", "source", "target", "amount", (F.col("_r") - F.col("_before")).alias("_r"))
-    rest = open_.unionByName(sequential.select(*open_.columns))
-    schema = ", ".join(f"{c} {rest.schema[c if c != 'moved' else 'amount'].dataType.simpleString()}"
-                       for c in out_cols)
-    folded = rest.repartition("source").sortWithinPartitions("source", "seq").mapInPandas(_fold_sorted, schema)
+        k = F.expr("shiftleft(1L, length(bin(_b)) - 1)")
+        small = F.col("_a") < k
+        c = running_sum_by_key(open_.withColumn("_small", F.when(small, F.col("_a")).otherwise(F.lit(0))),
+                               ["source"], ["seq"], "_small", "_c")
+        left = F.col("_b") - F.col("_c") - F.when(small, F.lit(0)).otherwise(F.col("_a"))
+        ends = F.when(small, left < k).otherwise(left >= 0)
+        j = running_by_key(c.withColumn("_end", F.when(ends, F.struct("seq", left.alias("left")))),
+                           ["source"], ["seq"], "_end", "_first", how="min", inclusive=False).checkpoint()
+        decided.append(j.where(F.col("_first").isNull()).withColumn(
+            "_applies", small | F.col("_end").isNotNull()).select(*result))
+        open_ = j.where(F.col("_first").isNotNull()).withColumn("_b", F.col("_first.left")).select(*open_.columns)
     out = decided[0]
-    for d in decided[1:] + [folded]:
+    for d in decided[1:]:
         out = out.unionByName(d)
-    return out
+    moved = F.when(F.col("_applies"), F.col("amount")).otherwise(F.lit(0).cast(amount_type))
+    return out.select("seq", "source", "target", moved.alias("moved"))
 
 
 def guarded_transfers(accounts: DataFrame, transfers: DataFrame, key: str, balance: str,
-                      balance_type: str = "decimal(14,2)", max_rounds: int = 8) -> DataFrame:
+                      balance_type: str = "decimal(14,2)") -> DataFrame:
     """Apply a batch of transfers ``(seq, source, target, amount)``.
 
     Per source account, debits are taken in ``seq`` order; a debit applies
@@ -240,7 +207,7 @@ def guarded_transfers(accounts: DataFrame, transfers: DataFrame, key: str, balan
     amount_type = transfers.schema["amount"].dataType.simpleString()
     t = transfers.join(accounts.select(F.col(key).alias("source"), F.col(balance).cast(amount_type).alias("_r")),
                        "source")
-    moved = guarded_debits(t.select("seq", "source", "target", "amount", "_r"), max_rounds)
+    moved = guarded_debits(t.select("seq", "source", "target", "amount", "_r"))
     debits = moved.groupBy(F.col("source").alias(key)).agg(F.sum("moved").alias("_out"))
     credits = moved.groupBy(F.col("target").alias(key)).agg(F.sum("moved").alias("_in"))
     out = accounts.join(debits, key, "left").join(credits, key, "left")

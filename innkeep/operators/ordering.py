@@ -28,6 +28,12 @@ def _tagged(df: DataFrame, order: list[Column]) -> DataFrame:
     return s.checkpoint(eager=True)
 
 
+def spread_ties(df: DataFrame, key: list[str]) -> list[Column]:
+    """Order by the key, then by a hash of the whole row, so that the rows of a
+    hot key can be parted into several ranges."""
+    return [*(F.col(c).asc_nulls_first() for c in key), F.xxhash64(*(F.col(c) for c in df.columns)).asc()]
+
+
 def _offsets(tagged: DataFrame, value: Column | None = None) -> DataFrame:
     """One row per partition: rows (and value sum) before it.
 
@@ -114,7 +120,7 @@ def running_total(df: DataFrame, order_col: str, value: str, name: str = "runnin
     is joined on its order value, so a hot value never meets one task.
     """
     k = F.col(order_col)
-    tagged = _tagged(df, [k.asc_nulls_first()])
+    tagged = _tagged(df, spread_ties(df, [order_col]))
     per = tagged.groupBy("_pid").agg(F.sum(value).alias("_s"), F.min_by(k, "_loc").alias("_first"),
                                      F.max_by(k, "_loc").alias("_last"))
     firsts = F.broadcast(per.select("_pid", "_first"))
@@ -227,7 +233,7 @@ def with_group_min(df: DataFrame, key: list[str], value: str, name: str) -> Data
     key's partitions in a table with one row per (partition, key), and
     joined back on (partition, key).
     """
-    tagged = _tagged(df, [F.col(c).asc() for c in key])
+    tagged = _tagged(df, spread_ties(df, key))
     local = tagged.groupBy("_pid", *key).agg(F.min(value).alias("_lm"))
     firsts = local.select(F.col("_pid").alias("_g_pid"), *[F.col(c).alias(f"_g_{c}") for c in key],
                           F.min("_lm").over(Window.partitionBy(*key)).alias(name))

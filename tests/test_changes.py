@@ -87,7 +87,7 @@ def _sequential_debits(debits, opening):
     moved = {}
     left = dict(opening)
     for seq, src, _, amount in sorted(debits, key=lambda d: (d[1], d[0])):
-        ok = left[src] is not None and amount is not None and left[src] >= amount
+        ok = left[src] is not None and amount is not None and left[src] >= amount >= 0
         moved[seq] = amount if ok else decimal.Decimal("0.00")
         if ok:
             left[src] -= amount
@@ -111,21 +111,20 @@ def _debit_rows():
             amount = decimal.Decimal(rnd.choice(["10.00", "35.50", "100.00", "0.00"]))
             debits.append((seq, src, 1, amount))
             seq += 1
-    debits.append((seq, 4, 1, decimal.Decimal("-300.00")))  # a negative debit raises the balance
+    debits.append((seq, 4, 1, decimal.Decimal("-300.00")))  # invalid, so it moves nothing
     debits.append((seq + 1, 4, 1, decimal.Decimal("1000.00")))
     debits.append((seq + 2, 2, 1, None))
     return debits, opening
 
 
-@pytest.mark.parametrize("rounds", [0, 1, 8, 500])
-def test_guarded_debits_equal_sequential_fold(spark, rounds):
+def test_guarded_debits_equal_sequential_fold(spark):
     from innkeep.operators.changes import guarded_debits
     debits, opening = _debit_rows()
     rows = [(s, src, t, a, opening[src]) for s, src, t, a in debits]
     df = spark.createDataFrame(rows, "seq bigint, source bigint, target bigint, amount decimal(12,2), "
                                      "_r decimal(12,2)").repartition(5)
     with _ranges_kept_apart(spark):
-        got = {r.seq: r.moved for r in guarded_debits(df, max_rounds=rounds).collect()}
+        got = {r.seq: r.moved for r in guarded_debits(df).collect()}
     assert len(got) == len(debits)
     assert got == _sequential_debits(debits, opening)
 
@@ -202,18 +201,17 @@ def test_running_min_before_each_row(spark):
         assert {(r.k, r.o): r.m for r in got.collect()} == want
 
 
-def test_sequential_fold_carries_balances_across_arrow_batches(spark):
-    from innkeep.operators.changes import guarded_debits
-    debits, opening = _debit_rows()
-    rows = [(s, src, t, a, opening[src]) for s, src, t, a in debits]
-    df = spark.createDataFrame(rows, "seq bigint, source bigint, target bigint, amount decimal(12,2), "
-                                     "_r decimal(12,2)")
-    # batches of three rows, so every account's debits span many batches
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "3")
-    try:
-        got = {r.seq: r.moved for r in guarded_debits(df, max_rounds=0).collect()}
-    finally:
-        spark.conf.set(key, old)
-    assert got == _sequential_debits(debits, opening)
+def test_hot_value_spans_partitions_in_totals_and_group_minimum(spark):
+    from pyspark.sql import functions as F
+
+    from innkeep.operators.ordering import running_total, with_group_min
+    df = spark.range(4000).select("id", F.when(F.col("id") % 5 < 3, 7).otherwise(F.col("id") % 20).alias("k"))
+    want = {k: sum(i for i, o in rows if o <= k) for rows in [[(r.id, r.k) for r in df.collect()]] for k in {k for _, k in rows}}
+    with _ranges_kept_apart(spark):
+        total = running_total(df, "k", "id", "t").withColumn("part", F.spark_partition_id())
+        assert {(r.k, r.t) for r in total.collect()} == set(want.items())
+        least = with_group_min(df, ["k"], "id", "m")
+        assert {(r.k, r.m) for r in least.collect()} == {(r.k, r.m) for r in df.groupBy("k").agg(F.min("id").alias("m")).collect()}
+        from innkeep.operators import ordering
+        spread = ordering._tagged(df, ordering.spread_ties(df, ["k"])).where("k = 7")
+        assert spread.select("_pid").distinct().count() > 2
