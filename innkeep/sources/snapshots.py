@@ -107,6 +107,13 @@ def time_lookup(spark: SparkSession, path: str, key: str, value) -> float:
     return time.perf_counter() - start
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError if there is anything at ``path``."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
+        raise FileExistsError(f"{path} exists already")
+
+
 def drop_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (used to roll back a failed copy)."""
     jvm = spark._jvm

@@ -1,5 +1,6 @@
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
 from innkeep.plans import storage as S
@@ -52,6 +53,14 @@ def test_migration_reconciles(spark, odd):
                and r.source_rows == r.target_rows for r in rep)
 
 
+def test_migration_leaves_an_existing_target_alone(spark, odd, tmp_path):
+    target = str(tmp_path / "target")
+    spark.range(5).write.parquet(f"{target}/guests")
+    with pytest.raises(FileExistsError):
+        S.booking_migration(spark, odd, out=target)
+    assert spark.read.parquet(f"{target}/guests").count() == 5
+
+
 def test_reconcile_catches_planted_change(spark, odd):
     from innkeep.operators.quality import multiset_difference
     b = spark.read.parquet(f"{odd}/bookings.parquet")
