@@ -22,8 +22,10 @@ def find_orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str,
     """Child rows whose non-NULL ``fk`` matches no ``pk`` in ``parent``.
 
     Values in ``exempt`` (an "unset" marker such as 0) are never orphans.
+    The parent's keys may repeat: an anti join needs no distinct ones, and
+    Spark can split a skewed join only if they come straight from a shuffle.
     """
-    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
     c = child.where(F.col(fk).isNotNull())
     exempt = list(exempt)
     if exempt:

@@ -76,13 +76,21 @@ def items_with_batch(spark: SparkSession, folder: str) -> DataFrame:
     return stored.unionByName(batch)
 
 
+def append_rows(rows: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Write the rows and return them; with a target, append them to that table too."""
+    written = publish(rows, name)
+    if target:
+        write_table(written, target, mode="append")
+    return written
+
+
 def insert_item_defaults(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Append items given only id, booking, quantity, price and text; the
     other columns take their declared defaults (a supplied NULL stays)."""
     given = item_batch(spark, folder).select("item_id", "booking_id", "quantity", "price", "service_text")
     cols = [(f.name, f.dataType.simpleString()) for f in BOOKING_ITEMS.schema.fields]
     rows = CH.with_defaults(given, cols, BOOKING_ITEMS.defaults)
-    return publish(rows, "items-appended", out)
+    return append_rows(rows, "items-appended", out)
 
 
 def insert_ignore_items(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -90,7 +98,7 @@ def insert_ignore_items(spark: SparkSession, folder: str, out: str | None = None
     t = Tables(spark, folder)
     batch = item_batch(spark, folder)
     rows = CH.insert_ignore(t.booking_items, batch, "item_id", ["file_name", "line_no"]).select(*ITEM_COLUMNS)
-    return publish(rows, "items-appended", out)
+    return append_rows(rows, "items-appended", out)
 
 
 def assign_booking_ids(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

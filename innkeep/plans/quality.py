@@ -19,14 +19,14 @@ ADDRESS_KEY = ["street", "house_number", "postcode", "city", "state"]
 def orphan_items(spark: SparkSession, folder: str) -> DataFrame:
     """Items whose non-NULL booking reference has no booking."""
     t = Tables(spark, folder)
-    return Q.find_orphans(t.distinct("booking_items"), t.bookings, "booking_id", "booking_id") \
+    return Q.find_orphans(t.booking_items, t.bookings, "booking_id", "booking_id").distinct() \
         .select("item_id", "booking_id")
 
 
 def orphan_item_staff(spark: SparkSession, folder: str, exempt=(0,)) -> DataFrame:
     """Items recorded by an unknown staff id; ids in ``exempt`` (the unset 0) pass."""
     t = Tables(spark, folder)
-    return Q.find_orphans(t.distinct("booking_items"), t.staff, "staff_id", "staff_id", exempt) \
+    return Q.find_orphans(t.booking_items, t.staff, "staff_id", "staff_id", exempt).distinct() \
         .select("item_id", "staff_id")
 
 
