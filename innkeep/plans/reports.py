@@ -36,12 +36,17 @@ def item_sums(items: DataFrame) -> DataFrame:
 
 
 def revenue_base(t: Tables, bookings: DataFrame | None = None) -> DataFrame:
-    """Distinct bookings joined to distinct guests, countries and item sums."""
+    """Distinct bookings joined to distinct guests, countries and item sums.
+
+    For given bookings, only their items are deduplicated and summed."""
     b = bookings if bookings is not None else t.distinct("bookings")
     g = t.distinct("guests")
     g = g.select("guest_id", F.struct(*[c for c in g.columns if c != "guest_id"]).alias("_g"))
     c = t.distinct("countries")
-    s = item_sums(t.distinct("booking_items"))
+    items = t.booking_items
+    if bookings is not None:
+        items = items.join(b.select("booking_id"), "booking_id", "left_semi")
+    s = item_sums(items.distinct())
     return b.join(s, "booking_id").join(g, "guest_id").join(c, "country_id")
 
 
