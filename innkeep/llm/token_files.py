@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from innkeep.llm.files import new_file, open_input, open_output
 from innkeep.session import new_output_dir
@@ -33,7 +34,7 @@ CACHED_PIECES = 1_500_000
 # The pattern by which word-end tokenizers of this kind split words into pieces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Words of ASCII and Latin letters, whose lower case and normal form are beyond doubt.
-PLAIN = regex.compile(r"[\n!-~\u00c0-\u024f]*")
+PLAIN = re.compile(r"[\n!-~\u00c0-\u024f]*")
 FRAME_DOCS = 500
 
 
@@ -104,22 +105,46 @@ class WordCache(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Pieces are in lower case and normal form already and need no further splitting.
+        self.for_pieces = Tokenizer.from_file(path)
+        self.for_pieces.no_truncation()
+        self.for_pieces.no_padding()
+        self.for_pieces.normalizer = None
+        self.for_pieces.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocab = self.tokenizer.get_vocab()
+        self.ends_piece = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_piece[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
         self.pieces: dict[str, bytes] = {}
 
-    def encode_new(self, texts: list[str], known: dict[str, bytes]) -> None:
-        for start in range(0, len(texts), 10_000):
-            part = texts[start:start + 10_000]
-            for text, code in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                known[text] = np.array(code.ids, "<u4").tobytes()
+    def encode_words(self, words: list[str]) -> None:
+        codes = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        for word, code in zip(words, codes, strict=True):
+            self[word] = np.array(code.ids, "<u4").tobytes()
+
+    def encode_pieces(self, pieces: list[str]) -> None:
+        """Encode pieces as one text; the last id of each is one that ends a piece."""
+        for start in range(0, len(pieces), 10_000):
+            part = pieces[start:start + 10_000]
+            ids = np.array(self.for_pieces.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
+            data = ids.tobytes()
+            for piece, begin, end in zip(part, [0, *ends[:-1]], ends, strict=True):
+                self.pieces[piece] = data[begin:end]
 
     def add(self, words: set[str]) -> None:
         for known, most in ((self, CACHED_WORDS), (self.pieces, CACHED_PIECES)):
             if len(known) > most:
                 known.clear()
-        new = [w for w in words if w not in self]
-        plain = {w: PIECES.findall(w.lower()) for w in new if PLAIN.fullmatch(w) and "<|" not in w}
-        self.encode_new([w for w in new if w not in plain], self)
-        self.encode_new([*set().union(*plain.values()).difference(self.pieces)], self.pieces)
+        plain, others = {}, []
+        for word in words.difference(self):
+            if PLAIN.fullmatch(word) and "<|" not in word:
+                lower = word.lower()
+                plain[word] = [lower] if lower.isalpha() else PIECES.findall(lower)
+            else:
+                others.append(word)
+        self.encode_words(others)
+        self.encode_pieces([*set().union(*plain.values()).difference(self.pieces)])
         for word, pieces in plain.items():
             self[word] = b"".join(map(self.pieces.__getitem__, pieces))
 
