@@ -14,7 +14,7 @@ from innkeep.functions.dates import ntz
 from innkeep.operators import changes as CH
 from innkeep.operators.ordering import with_position, with_previous
 from innkeep.session import new_output_dir
-from innkeep.sources.store import publish, write_table
+from innkeep.sources.store import exists, publish, write_table
 from innkeep.sources.tables import Tables
 
 BOOKING_VALUES = ["guest_id", "arrival", "departure", "country_id"]
@@ -173,7 +173,8 @@ def staff_apply_changes(spark: SparkSession, folder: str, out: str | None = None
 def password_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One audit row per staff change that changes, sets or clears a
     password (byte for byte, NULL counting as a value), without any
-    password value; appended to an audit log with generated log ids."""
+    password value.  Rows take log ids after the largest one in the audit log
+    ``out`` and are appended to it; by default they start a new log."""
     t = Tables(spark, folder)
     ch = _with_previous_values(t, ["password"])
     hit = ch.where(~F.col("password").eqNullSafe(F.col("prev_password")))
@@ -181,8 +182,11 @@ def password_audit(spark: SparkSession, folder: str, out: str | None = None) ->
         "change_seq", F.lit("staff").alias("table_name"), F.col("staff_id").cast("bigint").alias("record_id"),
         F.lit("PASSWORD_CHANGED").alias("action"), F.lit(None).cast("string").alias("old_value"),
         F.lit(None).cast("string").alias("new_value"), "changed_at")
-    logged = with_position(rows, [F.col("change_seq").asc()], "log_id")
-    return publish(logged, "audit-log", out).select(
+    log = spark.read.parquet(out) if out and exists(spark, out) else spark.createDataFrame([], "log_id bigint")
+    logged = publish(CH.assign_ids(rows, log, "log_id", ["change_seq"]), "audit-log")
+    if out:
+        write_table(logged, out, mode="append")
+    return logged.select(
         "change_seq", "table_name", "record_id", "action", "old_value", "new_value", "changed_at")
 
 

@@ -103,13 +103,14 @@ def insert_ignore_items(spark: SparkSession, folder: str, out: str | None = None
 
 def assign_booking_ids(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Give the parsed new bookings consecutive ids after the largest stored
-    id (at least 1087), in file and line order, and append them."""
+    id (at least 1087), in file and line order; with ``out``, append them to
+    that bookings table."""
     t = Tables(spark, folder)
     new = booking_batch(spark, folder).drop("booking_id")
     rows = CH.assign_ids(new, t.bookings, "booking_id", ["file_name", "line_no"], start=1087)
-    out = out or new_output_dir(spark, "bookings-appended")
-    assigned = publish(rows, "bookings-assigned", out + "/assigned")
-    write_table(assigned.select("booking_id", "guest_id", "arrival", "departure", "country_id"), out + "/bookings")
+    assigned = publish(rows, "bookings-assigned")
+    if out:
+        write_table(assigned.select(*t.bookings.columns), out, mode="append")
     return assigned.select("file_name", "line_no", "booking_id")
 
 
@@ -148,15 +149,17 @@ def item_rules(batch: DataFrame, t: Tables) -> DataFrame:
     return out.withColumn("accepted", F.size("failed_rules") == 0).select(*batch.columns, "failed_rules", "accepted")
 
 
-def validate_item_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Check every parsed item line against all item rules; accepted rows are
-    appended, rejected rows go to a quarantine table with their rules."""
+def validate_item_batch(spark: SparkSession, folder: str, out: str | None = None,
+                        rejected: str | None = None) -> DataFrame:
+    """Check every parsed item line against all item rules.  Accepted rows are
+    appended to the items table ``out``, if given; rejected rows are appended
+    to the quarantine table ``rejected`` (a new one by default) with their rules."""
     t = Tables(spark, folder)
     checked = item_rules(item_batch(spark, folder), t)
-    out = out or new_output_dir(spark, "items-validated")
-    result = publish(checked, "items-validated", out + "/checked")
-    write_table(result.where("accepted").select(*ITEM_COLUMNS), out + "/appended")
-    write_table(result.where("not accepted"), out + "/rejected")
+    result = publish(checked, "items-validated")
+    if out:
+        write_table(result.where("accepted").select(*ITEM_COLUMNS), out, mode="append")
+    write_table(result.where("not accepted"), rejected or new_output_dir(spark, "items-rejected"), mode="append")
     return result.select("file_name", "line_no", "item_id", "accepted", "failed_rules")
 
 

@@ -125,11 +125,12 @@ def top_services(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def booking_net(spark: SparkSession, folder: str) -> DataFrame:
-    """Net amount of every booking id, 0.00 when it has no items."""
+def booking_net(spark: SparkSession, folder: str, booking_id: int | None = None) -> DataFrame:
+    """Net amount of every booking id, or of the given one; 0.00 when it has no items."""
     t = Tables(spark, folder)
-    ids = t.bookings.select("booking_id").distinct()
-    s = item_sums(t.distinct("booking_items"))
+    wanted = F.lit(True) if booking_id is None else F.col("booking_id") == booking_id
+    ids = t.bookings.where(wanted).select("booking_id").distinct()
+    s = item_sums(t.booking_items.where(wanted).distinct())
     return ids.join(s, "booking_id", "left").select(
         "booking_id", F.coalesce(money(F.col("net_x100")), F.lit(0).cast(MONEY)).alias("net")
     )
@@ -390,3 +391,17 @@ def front_desk_day_list(spark: SparkSession, folder: str, day: _dt.date = _dt.da
     c = t.distinct("countries").select("country_id", "country")
     j = moves.join(g, "guest_id", "left").join(c, "country_id", "left")
     return j.select("movement", "at", "booking_id", full_name().alias("guest"), "country", "nights")
+
+
+def register_report_views(spark: SparkSession, folder: str) -> list[str]:
+    """Make the reports over the tables in ``folder`` available to SQL as
+    temporary views, and return their names.
+
+    Nothing is computed until a view is queried; conditions such as one
+    booking id or an arrival period reach the table scans.
+    """
+    reports = [booking_overview, booking_revenue, booking_net, top_services, revenue_summary, revenue_by_month,
+               top_guests, above_average_bookings, occupancy_by_night, revenue_by_staff, guest_stay_history]
+    for report in reports:
+        report(spark, folder).createOrReplaceTempView(report.__name__)
+    return [report.__name__ for report in reports]

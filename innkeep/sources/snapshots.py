@@ -16,6 +16,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.sources.store import exists
+
 MANIFEST = "_manifest"
 
 
@@ -109,8 +111,7 @@ def time_lookup(spark: SparkSession, path: str, key: str, value) -> float:
 
 def refuse_existing(spark: SparkSession, path: str) -> None:
     """Raise FileExistsError if there is anything at ``path``."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
+    if exists(spark, path):
         raise FileExistsError(f"{path} exists already")
 
 

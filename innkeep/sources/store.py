@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from innkeep.session import new_output_dir
 
@@ -24,3 +24,9 @@ def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     path = path or new_output_dir(spark, name)
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on whichever file system it names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

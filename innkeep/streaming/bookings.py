@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from innkeep.operators import constraints as C
 from innkeep.operators.ordering import with_previous
@@ -78,66 +76,15 @@ def snapshot_state(bookings: DataFrame) -> DataFrame:
 
 
 AUDIT_OUTPUT = "change_seq long, booking_id long, op string, changed_at timestamp"
-AUDIT_STATE = "exists boolean, last_seq long, guest_id string, arrival string, departure string, country_id string"
 
 
-def _audit_booking(key, batches, state):
-    """Emit the changes that really alter one booking; remember its state.
-
-    The state holds whether the booking exists, the last change sequence
-    seen and the four values (as text, NULL-safe to compare).  A change
-    whose sequence is not newer than the last seen is ignored.
-    """
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("change_seq", kind="stable")
-    if state.exists:
-        exists, last_seq, *cur = state.get
-    else:
-        first = pdf.iloc[0]
-        exists, last_seq = bool(first["s_exists"]), -(2**63)
-        cur = [first[f"s_{c}"] for c in VALUES]
-    cur = [None if (v is None or (isinstance(v, float) and pd.isna(v))) else v for v in cur]
-    out = []
-    for row in pdf.itertuples(index=False):
-        seq = int(row.change_seq)
-        if seq <= last_seq:
-            continue
-        last_seq = seq
-        if row.op == "D":
-            if exists:
-                out.append((seq, row.booking_id, row.op, row.changed_at))
-            exists, cur = False, [None] * len(VALUES)
-        else:
-            new = [getattr(row, f"t_{c}") for c in VALUES]
-            new = [None if (v is None or (isinstance(v, float) and pd.isna(v))) else v for v in new]
-            if not exists or new != cur:
-                out.append((seq, row.booking_id, row.op, row.changed_at))
-            exists, cur = True, new
-    state.update((exists, last_seq, *cur))
-    yield pd.DataFrame(out, columns=["change_seq", "booking_id", "op", "changed_at"])
-
-
-def audit_stream_frame(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Stateful audit of a change stream against a starting snapshot.
-
-    Changes are keyed by booking; each carries its booking's starting row
-    (a stream-static join), which the state function uses the first time
-    it sees the booking.  Only per-booking state is kept.
-    """
-    s = snapshot.select("booking_id", F.lit(True).alias("s_exists"),
-                        *[F.col(c).cast("string").alias(f"s_{c}") for c in VALUES])
-    c = changes.select("change_seq", "booking_id", "op", "changed_at",
-                       *[F.col(k).cast("string").alias(f"t_{k}") for k in VALUES])
-    j = c.join(s, "booking_id", "left").withColumn("s_exists", F.coalesce("s_exists", F.lit(False)))
-    return j.groupBy("booking_id").applyInPandasWithState(
-        _audit_booking, AUDIT_OUTPUT, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def audit_batch(batch: DataFrame, prior: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+def audit_batch(batch: DataFrame, prior: DataFrame, bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resolve one micro-batch of booking changes without per-key Python.
 
-    ``prior`` holds the state of bookings seen in earlier batches
-    ``(booking_id, exists, last_seq, <values>)``; ``snapshot`` the starting
-    rows.  A booking's starting state is its prior state, else its snapshot
+    ``prior`` holds the states that earlier batches left ``(booking_id,
+    exists, last_seq, <values>, batch_id)``; ``bookings`` the starting rows.
+    Both are reduced to the batch's bookings before they are aggregated.  A
+    booking's starting state is its latest prior state, else its starting
     row, else "absent".  Changes not newer than the last sequence seen are
     dropped; each remaining change is compared with the change before it
     (found with the distributed previous-row helper, so a booking with many
@@ -146,10 +93,10 @@ def audit_batch(batch: DataFrame, prior: DataFrame, snapshot: DataFrame) -> tupl
     """
     b = batch.dropDuplicates(["change_seq"])
     ids = b.select("booking_id").distinct()
-    pr = prior.join(ids, "booking_id", "left_semi").select(
+    pr = _fold_state(prior.join(ids, "booking_id", "left_semi")).select(
         "booking_id", F.col("exists").alias("_p_exists"), F.col("last_seq").alias("_p_seq"),
         *[F.col(c).alias(f"_p_{c}") for c in VALUES])
-    sn = snapshot.join(ids, "booking_id", "left_semi").select(
+    sn = snapshot_state(bookings.join(ids, "booking_id", "left_semi")).select(
         "booking_id", F.lit(True).alias("_s_exists"), *[F.col(c).alias(f"_s_{c}") for c in VALUES])
     init = ids.join(pr, "booking_id", "left").join(sn, "booking_id", "left")
     has_prior = F.col("_p_exists").isNotNull()
@@ -204,31 +151,21 @@ def _state_rows(spark: SparkSession, root: str, base: int, upto: int) -> DataFra
 
 
 def booking_change_stream_audit(spark: SparkSession, folder: str, out: str | None = None,
-                                files_per_batch: int | None = None, method: str = "table",
-                                compact_every: int = 16) -> DataFrame:
+                                files_per_batch: int | None = None, compact_every: int = 16) -> DataFrame:
     """Emit only booking changes that really alter a booking, keeping each
     booking's last state across micro-batches and restarts; emitted rows
     are appended to an audit table.
 
-    ``method="table"`` resolves each micro-batch with joins and keeps the
-    state as per-batch delta tables (written under the batch id, so a
-    replayed batch overwrites its own output); the work stays in the JVM.
+    Each micro-batch is resolved with joins, and the state is kept as
+    per-batch delta tables (written under the batch id, so a replayed batch
+    overwrites its own output); the work stays in the JVM.
     Every ``compact_every`` batches the previous base and the deltas since
     are folded into a new base table, so a batch reads one base and fewer
     than ``compact_every`` deltas, not the whole history.
-    ``method="state_store"`` keeps the state in Spark's state store with
-    ``applyInPandasWithState``, which costs one Python call per booking and
-    batch but reads no history.
     """
     t = Tables(spark, folder)
     stream = read_stream(spark, folder, "booking_changes", files_per_batch)
     out = out or new_output_dir(spark, "booking-change-audit")
-    if method == "state_store":
-        audited = audit_stream_frame(stream, snapshot_state(t.bookings))
-        writer = audited.writeStream.format("parquet").option("path", f"{out}/audit").outputMode("append")
-        run_available(writer, f"{out}/_checkpoint")
-        return spark.read.parquet(f"{out}/audit")
-    snapshot = snapshot_state(t.bookings)
     state_root = f"{out}/state"
     state_schema = ("booking_id bigint, exists boolean, last_seq bigint, guest_id bigint, arrival timestamp_ntz, "
                     "departure timestamp_ntz, country_id int")
@@ -243,8 +180,7 @@ def booking_change_stream_audit(spark: SparkSession, folder: str, out: str | Non
         if base > 0 and batch_id == base:
             folded = _fold_state(_state_rows(spark, state_root, base - compact_every, base))
             folded.write.mode("overwrite").parquet(f"{state_root}/base/upto={base}")
-        prior = _fold_state(_state_rows(spark, state_root, base, batch_id))
-        emitted, state = audit_batch(df, prior, snapshot)
+        emitted, state = audit_batch(df, _state_rows(spark, state_root, base, batch_id), t.bookings)
         emitted.write.mode("overwrite").parquet(f"{out}/audit/batch_id={batch_id}")
         state.write.mode("overwrite").parquet(f"{state_root}/deltas/batch_id={batch_id}")
 

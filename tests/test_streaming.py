@@ -1,4 +1,5 @@
 import collections
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,15 +92,32 @@ def test_validate_stream_survives_restart(spark, odd, split_folder, tmp_path):
     assert got.select("change_seq").distinct().count() == got.count()
 
 
-@pytest.mark.parametrize("method", ["table", "state_store"])
-def test_audit_stream_equals_brute_force(spark, odd, tmp_path, method):
-    got = booking_change_stream_audit(spark, odd, out=str(tmp_path / "x"), method=method).collect()
+def test_write_time_rules_on_single_changes(spark):
+    # made-up changes, one per rule
+    day = lambda n: dt.datetime(2026, 7, n)
+    guests = spark.createDataFrame([(1,), (1,)], "guest_id long")
+    countries = spark.createDataFrame([(5,)], "country_id int")
+    rows = [
+        (1, "I", 1, day(1), day(2), 5, []),
+        (2, "U", 1, day(2), day(2), 5, ["date_order"]),
+        (3, "U", 9, day(3), day(2), 6, ["country_missing", "date_order", "guest_missing"]),
+        (4, "I", None, day(3), None, None, []),
+        (5, "D", 9, day(3), day(2), 6, []),
+    ]
+    changes = spark.createDataFrame([(r[0], 7, *r[1:6], day(9)) for r in rows],
+                                    "change_seq long, booking_id long, op string, guest_id long, arrival timestamp_ntz, "
+                                    "departure timestamp_ntz, country_id int, changed_at timestamp")
+    got = {r.change_seq: (r.accepted, r.failed_rules) for r in validate_changes(changes, guests, countries).collect()}
+    assert got == {r[0]: (not r[6], r[6]) for r in rows}
+
+
+def test_audit_stream_equals_brute_force(spark, odd, tmp_path):
+    got = booking_change_stream_audit(spark, odd, out=str(tmp_path / "x")).collect()
     assert len(got) == len({r.change_seq for r in got})
     assert {(r.change_seq, r.booking_id, r.op) for r in got} == _brute_force_audit(spark, odd)
 
 
-@pytest.mark.parametrize("method", ["table", "state_store"])
-def test_audit_stream_survives_restart(spark, odd, tmp_path, method):
+def test_audit_stream_survives_restart(spark, odd, tmp_path):
     root = str(tmp_path / "tables")
     spark.read.parquet(f"{odd}/bookings.parquet").write.parquet(f"{root}/bookings.parquet")
     ch = spark.read.parquet(f"{odd}/booking_changes.parquet")
@@ -107,9 +125,9 @@ def test_audit_stream_survives_restart(spark, odd, tmp_path, method):
     path = f"{root}/booking_changes.parquet"
     ch.where(F.col("change_seq") <= mid).write.parquet(path)
     out = str(tmp_path / "audit")
-    booking_change_stream_audit(spark, root, out=out, method=method)
+    booking_change_stream_audit(spark, root, out=out)
     ch.where(F.col("change_seq") > mid).write.mode("append").parquet(path)
-    got = booking_change_stream_audit(spark, root, out=out, method=method, files_per_batch=1).collect()
+    got = booking_change_stream_audit(spark, root, out=out, files_per_batch=1).collect()
     assert len(got) == len({r.change_seq for r in got})
     assert {(r.change_seq, r.booking_id, r.op) for r in got} == _brute_force_audit(spark, odd)
 
