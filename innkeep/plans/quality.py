@@ -10,7 +10,7 @@ from innkeep.functions.text import ci_key
 from innkeep.operators import quality as Q
 from innkeep.operators.constraints import email_shape
 from innkeep.operators.ordering import running_by_key
-from innkeep.sources.store import publish
+from innkeep.sources.store import publish, stored_bytes
 from innkeep.sources.tables import ALL_TABLES, SPECS, Tables, table_path
 
 ADDRESS_KEY = ["street", "house_number", "postcode", "city", "state"]
@@ -161,10 +161,8 @@ def table_profile(spark: SparkSession, folder: str, tables=tuple(ALL_TABLES)) ->
         first = SPECS[n].columns[0] if n in SPECS else df.columns[0]
         stats = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
                        F.count_distinct(first).cast("bigint").alias("distinct_keys"))
-        size = spark.read.parquet(table_path(folder, n)).select("_metadata.file_path", "_metadata.file_size") \
-            .distinct().agg(F.coalesce(F.sum("file_size"), F.lit(0)).cast("bigint").alias("stored_bytes"))
-        parts.append(stats.crossJoin(size).select(F.lit(n).alias("table_name"), "row_count", "distinct_keys",
-                                                  "stored_bytes"))
+        size = F.lit(stored_bytes(spark, table_path(folder, n))).cast("bigint").alias("stored_bytes")
+        parts.append(stats.select(F.lit(n).alias("table_name"), "row_count", "distinct_keys", size))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -16,7 +16,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.sources.store import exists
+from innkeep.sources.store import exists, stored_bytes
 
 MANIFEST = "_manifest"
 
@@ -87,18 +87,13 @@ def partitioned_write(df: DataFrame, path: str, column: str, sort_by: str | None
     return path
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of a table's data files (one value to the driver)."""
-    return spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct() \
-        .agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0]
-
-
 def compact(spark: SparkSession, source: str, target: str, target_bytes: int = 128 * 1024 * 1024) -> str:
     """Rewrite the table at ``source`` as ``ceil(size / target_bytes)`` files
-    at ``target``; the source stays readable until the copy is complete."""
+    at ``target``; the source stays readable until the copy is complete.
+    Neighbouring files are read by one task, so rows are neither shuffled nor reordered."""
     total = stored_bytes(spark, source)
     n = max(1, math.ceil(total / target_bytes))
-    spark.read.parquet(source).repartition(n).write.mode("errorifexists").parquet(target)
+    spark.read.parquet(source).coalesce(n).write.mode("errorifexists").parquet(target)
     return target
 
 

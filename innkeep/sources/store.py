@@ -26,7 +26,19 @@ def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is anything at ``path``, on whichever file system it names."""
+def _located(spark: SparkSession, path: str):
+    """The file system that a path names, and the path as it takes it."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``."""
+    store, p = _located(spark, path)
+    return store.exists(p)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of a table's files, as the file system reports it."""
+    store, p = _located(spark, path)
+    return store.getContentSummary(p).getLength()

@@ -77,6 +77,16 @@ def test_layouts_keep_rows(spark, odd):
     assert rows_of(S.compact_items(spark, odd)) == rows_of(items)
 
 
+def test_compaction_packs_files(spark, tmp_path):
+    from innkeep.sources import snapshots, store
+    source, target = str(tmp_path / "many"), str(tmp_path / "few")
+    spark.range(0, 20_000, 1, 20).write.parquet(source)
+    half = store.stored_bytes(spark, source) // 2 + 1
+    snapshots.compact(spark, source, target, half)
+    files = spark.read.parquet(target).select("_metadata.file_path").distinct().count()
+    assert files == 2 and rows_of(spark.read.parquet(target)) == rows_of(spark.range(20_000))
+
+
 def test_point_lookup(spark, odd):
     from tests.oracle import sql_rows
     res = S.person_with_address(spark, odd)
