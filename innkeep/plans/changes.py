@@ -131,6 +131,29 @@ def bookings_as_of(spark: SparkSession, folder: str,
     return replay_bookings(t.bookings, t.booking_changes, F.lit(cutoff))
 
 
+def booking_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every version of every booking, and from which change to which it held.
+
+    A snapshot row holds up to the booking's first change, an inserted or
+    updated version up to the next change of any kind; both ends are NULL
+    where open.  Written as a table, so that any past state can be selected
+    without a replay.
+    """
+    t = Tables(spark, folder)
+    log = t.booking_changes.distinct()
+    first = log.groupBy("booking_id").agg(F.min(F.struct("change_seq", "changed_at")).alias("_end"))
+    start = t.bookings.distinct().join(first, "booking_id", "left").select(
+        "booking_id", *BOOKING_VALUES, F.lit(None).cast("bigint").alias("from_seq"),
+        F.col("_end.change_seq").alias("until_seq"), F.lit(None).cast("timestamp").alias("valid_from"),
+        F.col("_end.changed_at").alias("valid_until"))
+    # The previous row in descending order is the next change.
+    ended = with_previous(log.withColumn("_back", -F.col("change_seq")), ["booking_id"], ["_back"], ["change_seq", "changed_at"])
+    later = ended.where("op != 'D'").select(
+        "booking_id", *BOOKING_VALUES, F.col("change_seq").alias("from_seq"), F.col("prev_change_seq").alias("until_seq"),
+        F.col("changed_at").alias("valid_from"), F.col("prev_changed_at").alias("valid_until"))
+    return publish(start.unionByName(later), "booking-history", out)
+
+
 def _known_changes(t: Tables) -> DataFrame:
     """Staff changes counted once per ``change_seq``, for known staff only."""
     ids = t.staff.select("staff_id").distinct()

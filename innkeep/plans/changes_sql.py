@@ -83,3 +83,18 @@ LATERAL (SELECT CASE WHEN last.staff_id IS NULL THEN s.username ELSE last.userna
                 CASE WHEN last.staff_id IS NULL THEN s.password ELSE last.password END AS password,
                 CASE WHEN last.staff_id IS NULL THEN s.active ELSE last.active END AS active) coalesce2
 """
+
+BOOKING_HISTORY_SQL = """
+WITH log AS (SELECT DISTINCT * FROM booking_changes),
+ended AS (
+  SELECT *, lead(change_seq) OVER w AS until_seq, lead(changed_at) OVER w AS valid_until
+  FROM log WINDOW w AS (PARTITION BY booking_id ORDER BY change_seq)),
+firsts AS (SELECT booking_id, min(change_seq) AS until_seq, arg_min(changed_at, change_seq) AS valid_until
+           FROM log GROUP BY booking_id)
+SELECT b.booking_id, guest_id, arrival, departure, country_id, NULL::BIGINT AS from_seq, until_seq,
+       NULL::TIMESTAMPTZ AS valid_from, valid_until
+FROM (SELECT DISTINCT * FROM bookings) b LEFT JOIN firsts USING (booking_id)
+UNION ALL
+SELECT booking_id, guest_id, arrival, departure, country_id, change_seq, until_seq, changed_at, valid_until
+FROM ended WHERE op <> 'D'
+"""

@@ -17,6 +17,7 @@ CASES = [
     (CH.renumber_countries_cascade, S.RENUMBER_COUNTRIES_CASCADE_SQL, None),
     (CH.bookings_as_of, S.BOOKINGS_AS_OF_SQL, None),
     (CH.password_audit, S.PASSWORD_AUDIT_SQL, None),
+    (CH.booking_history, S.BOOKING_HISTORY_SQL, None),
     (CH.staff_apply_changes, S.STAFF_APPLY_CHANGES_SQL, None),
 ]
 
