@@ -2,7 +2,9 @@
 
 For each language some of its texts serve as a raw-content dictionary of the
 zstandard compressor.  A text is taken to be in the language whose dictionary
-compresses it to the fewest bytes, and rejected if another comes close.
+compresses it to the fewest bytes, and rejected if another comes close.  A
+dictionary only helps until the compressor has seen enough of the text itself, so
+a text is compressed in pieces, each afresh: the lead doesn't shrink with length.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from innkeep.llm.sampling import is_held_out, place_in_order, sample_per_label
 from innkeep.sources.tables import read_table
 
 UNKNOWN = "und"
+PIECE_BYTES = 16_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,8 @@ def judge(text: str | None, compressors: dict[str, zstandard.ZstdCompressor]) ->
     if not text or not compressors or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, 0.0
     data = text.lower().encode()
-    sizes = sorted((len(c.compress(data)), name) for name, c in compressors.items())
+    pieces = [data[start:start + PIECE_BYTES] for start in range(0, len(data), PIECE_BYTES)]
+    sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), name) for name, c in compressors.items())
     best, name = sizes[0]
     lead = 100 * (sizes[1][0] - best) / best if len(sizes) > 1 else 100.0
     return name, 1 / sum(math.exp(max(best - size, -50) / 2) for size, _ in sizes), lead

@@ -193,6 +193,19 @@ def test_language_of_held_out_documents(spark, sf, docs):
     assert odd[1].lang_pred == odd[2].lang_pred == "und" and odd[1].rejected and odd[5].lang_pred == "x"
 
 
+def test_long_texts_keep_their_language(spark):
+    draw, texts = random.Random(4), {}
+    for lang, letters in (("x", "abcdefghij"), ("y", "klmnopqrst")):
+        words = ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(3000)]
+        texts[lang] = [" ".join(draw.choices(words, k=n)) for n in (15_000, 600_000)]
+    rows = [(k, lang, text) for k, (lang, (text, _)) in enumerate(texts.items())]
+    languages = language.learn_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    long = spark.createDataFrame([(lang, text) for lang, (_, text) in texts.items()], "doc_id string, text string")
+    assert long.agg(F.min(F.length("text"))).first()[0] > 3_000_000
+    assert {r.doc_id: r.lang_pred for r in language.identify(long, languages).collect()} == {"x": "x", "y": "y"}
+    assert language.without_rejected(long, languages).count() == 2
+
+
 def test_quality_of_held_out_documents(spark, sf, docs):
     labels = spark.read.parquet(f"{sf}/labels.parquet")
     rows = quality.document_quality(spark, sf).where("held_out").join(labels, "doc_id").collect()
