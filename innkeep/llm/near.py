@@ -1,10 +1,9 @@
 """Near-duplicate texts: a similarity join on word shingles.
 
-A MinHash LSH forest finds the candidates: each text has a label in each of the
-forest's tries, made of the least hashes of its shingles, and similar texts
-share long prefixes of some labels.  The matched prefix is shortened until the
-wanted share of the similar pairs is expected to meet.  Texts that meet are then
-compared exactly, shingle by shingle.
+MinHash bands find the candidates: each text has a label in each band, made of
+several least hashes of its shingles, and similar texts share some labels.  A
+label has as many hashes as still let the wanted share of the similar pairs meet.
+Texts that meet are then compared exactly, shingle by shingle.
 """
 
 from __future__ import annotations
@@ -23,8 +22,8 @@ from innkeep.sources.store import publish
 from innkeep.sources.tables import read_table
 
 SHINGLE = 5
-TRIES = 32
-DEPTH = 12
+BANDS = 32
+MOST_HASHES = 12
 # Texts compared at once; a larger set of texts that meet is compared block by block.
 BLOCK = 1000
 CACHED_WORDS = 1_000_000
@@ -62,30 +61,30 @@ def shingles(texts: list[str], hashes: WordHashes) -> tuple[np.ndarray, np.ndarr
     return made ^ (made >> np.uint64(32)), numbers
 
 
-def prefix_length(threshold: float, recall: float) -> int:
-    """The longest prefix by which pairs at the threshold still meet with the wanted chance."""
-    length = DEPTH
-    while length > 1 and 1 - (1 - threshold**length) ** TRIES < recall:
+def label_length(threshold: float, recall: float) -> int:
+    """The most hashes a label may have for pairs at the threshold to meet with the wanted chance."""
+    length = MOST_HASHES
+    while length > 1 and 1 - (1 - threshold**length) ** BANDS < recall:
         length -= 1
     return length
 
 
 def labels(made: np.ndarray, numbers: np.ndarray, length: int) -> np.ndarray:
-    """For each text with shingles, a hash of the label's prefix in each trie."""
+    """For each text with shingles, its label in each band, hashed."""
     starts = (np.cumsum(numbers) - numbers)[numbers > 0]
     random = np.random.default_rng(7)
-    short, prefixes = made.astype(np.uint32), np.tile(np.arange(TRIES, dtype=np.uint64), (len(starts), 1))
-    for trie in range(TRIES if len(starts) else 0):
+    short, found = made.astype(np.uint32), np.tile(np.arange(BANDS, dtype=np.uint64), (len(starts), 1))
+    for band in range(BANDS if len(starts) else 0):
         for _ in range(length):
             mask, factor = random.integers(0, 1 << 32, 2, np.uint32)
             least = np.minimum.reduceat((short ^ mask) * (factor | np.uint32(1)), starts)
-            prefixes[:, trie] = (prefixes[:, trie] ^ least) * np.uint64(0x9E3779B97F4A7C15)
-            prefixes[:, trie] ^= prefixes[:, trie] >> np.uint64(31)
-    return prefixes
+            found[:, band] = (found[:, band] ^ least) * np.uint64(0x9E3779B97F4A7C15)
+            found[:, band] ^= found[:, band] >> np.uint64(31)
+    return found
 
 
 def label_texts(docs: DataFrame, length: int) -> DataFrame:
-    """Replace each text by its label prefixes, of which a text without a word has none."""
+    """Replace each text by its labels, of which a text without a word has none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -94,14 +93,14 @@ def label_texts(docs: DataFrame, length: int) -> DataFrame:
                 made, numbers = shingles(part, hashes)
                 own = batch.slice(start, len(part))
                 start += len(part)
-                ends = pa.array(np.concatenate([[0], np.cumsum(numbers > 0) * TRIES]), pa.int32())
+                ends = pa.array(np.concatenate([[0], np.cumsum(numbers > 0) * BANDS]), pa.int32())
                 found = labels(made, numbers, length).view(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [own.column(0), own.column(1), pa.ListArray.from_arrays(ends, pa.array(found))],
-                    names=["id", "digest", "prefixes"])
+                    names=["id", "digest", "labels"])
 
     return docs.mapInArrow(
-        run, "id long, digest binary, prefixes array<long>")
+        run, "id long, digest binary, labels array<long>")
 
 
 def links_within(texts: list[str], copies: np.ndarray, sides: np.ndarray, threshold: float,
@@ -181,14 +180,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     rows = docs.select(F.col(key).cast("long").alias("id"),
                        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).where("id is not null")
     digest = F.unhex(F.md5("text")).alias("digest")
-    labelled = publish(label_texts(rows.select("id", digest, "text"), prefix_length(threshold, recall)), "shingle-labels")
+    labelled = publish(label_texts(rows.select("id", digest, "text"), label_length(threshold, recall)), "shingle-labels")
     texts = publish(labelled.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
-                                                   F.first("prefixes").alias("prefixes"))
+                                                   F.first("labels").alias("labels"))
                     .withColumn("node", F.xxhash64("digest")), "distinct-texts")
 
-    places = texts.select("node", F.explode("prefixes").alias("prefix"))
-    meeting = places.groupBy("prefix").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
-    met = components(places.join(meeting, "prefix").select("node", "other"))
+    places = texts.select("node", F.explode("labels").alias("label"))
+    meeting = places.groupBy("label").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
+    met = components(places.join(meeting, "label").select("node", "other"))
     met = met.unionByName(met.select(F.col("component").alias("node"), "component").distinct())
     blocks = met.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     # Each block of texts that met is compared with itself and with every other one.
