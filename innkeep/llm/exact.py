@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.sources.store import publish
@@ -88,10 +88,14 @@ def look_up(rows: pa.Table, index: pa.Table) -> pa.Table:
                      "keep_id": pa.array(keep, mask=~known), "group_size": pa.array(size, mask=~known)})
 
 
+def text_digest(text: str = "text") -> Column:
+    """The SHA-256 digest of a text; a null text counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"), 256))
+
+
 def digests_of(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The table of ids and SHA-256 digests of the texts; a null text counts as empty."""
-    return publish(docs.select(F.col(key).cast("long").alias("id"), F.unhex(F.sha2(
-        F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"), 256)).alias("digest")), "digests")
+    """The table of ids and SHA-256 digests of the texts."""
+    return publish(docs.select(F.col(key).cast("long").alias("id"), text_digest(text).alias("digest")), "digests")
 
 
 def _groups(digests: DataFrame) -> DataFrame:
@@ -131,11 +135,33 @@ def find_repeats(digests: DataFrame, index: DataFrame) -> DataFrame:
     return found.where("group_size is not null").unionByName(new.join(_groups(new), "digest"))
 
 
+def keep_chosen(docs: DataFrame, rows: DataFrame, own_id: Column, own_digest: Column) -> DataFrame:
+    """The rows of ``docs`` whose id and digest are chosen, one of each.
+
+    ``rows`` has id, digest and stays for every row of ``docs`` that isn't alone in its
+    group; the other rows of ``docs`` stay.
+    """
+    pairs = publish(rows.groupBy("id", "digest").agg(F.max("stays").alias("stays"), F.count("*").alias("n"))
+                    .where("not stays or n > 1").select(F.col("id").alias("other_id"), F.col("digest").alias("other_digest"),
+                                                        "stays"), "rows-to-drop")
+    # Rows that repeat a whole id and text are few as a rule: written apart, they can be broadcast.
+    repeated = publish(pairs.where("stays"), "repeated-rows")
+    marked = docs.withColumn("own_id", own_id).withColumn("own_digest", own_digest)
+    same = (F.col("own_id") == F.col("other_id")) & (F.col("own_digest") == F.col("other_digest"))
+    single = marked.join(pairs, same, "left_anti")
+    firsts = marked.join(repeated, same, "left_semi").dropDuplicates(["own_id", "own_digest"])
+    return single.unionByName(firsts).select(docs.columns)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text has no equal under a larger doc_id."""
-    digests = digests_of(docs)
-    others = find_repeats(digests, build_index(digests)).where("id != keep_id").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each text: the one with the largest doc_id.
+
+    A row without a doc_id stays only if no equal text has one.
+    """
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63))
+    digests = digests_of(docs.withColumn("doc_id", own_id))
+    rows = find_repeats(digests, build_index(digests)).where("group_size > 1")
+    return keep_chosen(docs, rows.withColumn("stays", F.col("id") == F.col("keep_id")), own_id, text_digest())
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

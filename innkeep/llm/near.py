@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.components import components
+from innkeep.llm.exact import keep_chosen
 from innkeep.llm.repetition import in_portions
 from innkeep.sources.store import publish
 from innkeep.sources.tables import read_table
@@ -167,6 +168,11 @@ def compare(rows: DataFrame, threshold: float) -> DataFrame:
     return rows.mapInArrow(run, "node long, root long, n_similar long")
 
 
+def text_digest(text: str = "text") -> Column:
+    """The MD5 digest of a text; a null text counts as empty."""
+    return F.unhex(F.md5(F.coalesce(F.col(text).cast("string"), F.lit(""))))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group texts whose sets of five-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -177,9 +183,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     are.  ``recall`` is the expected share of the pairs
     at the threshold that are found; more similar ones are found more surely.
     """
+    return similar_rows(docs, threshold, recall, key, text).select(F.col("id").alias(key), "class_id", "n_links")
+
+
+def similar_rows(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999,
+                 key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The result of ``near_duplicates`` with id, digest, and stays: whether a row has the
+    smallest id of its class and, if several texts have that id, the chosen one of them."""
     rows = docs.select(F.col(key).cast("long").alias("id"),
                        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).where("id is not null")
-    digest = F.unhex(F.md5("text")).alias("digest")
+    digest = text_digest().alias("digest")
     labelled = publish(label_texts(rows.select("id", digest, "text"), label_length(threshold, recall)), "shingle-labels")
     texts = publish(labelled.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
                                                    F.first("labels").alias("labels"))
@@ -203,17 +216,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     classes = components(found.select("node", F.col("root").alias("other")))
     links = found.groupBy("node").agg(F.sum("n_similar").alias("n_similar"))
     named = texts.select("digest", "id", "node", "copies").join(classes, "node", "left").join(links, "node", "left").select(
-        "digest", "id", F.coalesce("component", "node").alias("component"),
+        "digest", "id", "node", F.coalesce("component", "node").alias("component"),
         (F.coalesce("n_similar", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    least = named.groupBy("component").agg(F.min("id").alias("class_id"))
+    least = named.groupBy("component").agg(F.min("id").alias("class_id"), F.min_by("node", "id").alias("first"))
     return (labelled.select("id", "digest").join(named.join(least, "component").drop("id"), "digest")
-            .select(F.col("id").alias(key), "class_id", "n_links"))
+            .select("id", "digest", "class_id", "n_links",
+                    ((F.col("id") == F.col("class_id")) & (F.col("node") == F.col("first"))).alias("stays")))
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that have the smallest doc_id of their class, and those without one."""
-    others = near_duplicates(docs, threshold).where("class_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each class: the one with the smallest doc_id, or any if none has one."""
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    rows = similar_rows(docs.withColumn("doc_id", own_id), threshold)
+    return keep_chosen(docs, rows, own_id, text_digest())
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -137,6 +137,23 @@ def test_equal_texts_and_texts_new_to_the_index(docs, none):
     assert exact.without_repeats(none).count() == 0
 
 
+def test_one_row_stays_of_each_text(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (3, "c"), (3, "d"), (4, "c"), (None, "e"), (None, "e"), (None, "a"),
+            (None, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = sorted((r.text or "", r.doc_id) for r in exact.without_repeats(docs).collect())
+    assert kept == [("", 5), ("a", 1), ("b", 2), ("c", 4), ("d", 3), ("e", None)]
+
+
+def test_one_row_stays_of_each_class(spark):
+    texts = [prose(k, 400) for k in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[0] + " end"), (1, texts[1]), (2, texts[1] + " end"), (2, texts[2]),
+            (None, texts[2] + " end"), (None, texts[3]), (None, texts[3] + " end"), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = [(texts.index(r.text.removesuffix(" end")), r.doc_id) for r in near.without_near_duplicates(docs).collect()]
+    assert sorted(kept) == [(0, 1), (1, 1), (2, 2), (3, None)]
+
+
 def test_perfect_hash_has_no_gaps():
     words = np.random.default_rng(0).integers(0, 1 << 63, (5000, 4), np.uint64)
     assert sorted(exact.slots_of(words, exact.build_levels(words))) == [*range(5000)]
