@@ -59,6 +59,11 @@ def features(texts: list[str], known: np.ndarray, buckets: WordBuckets) -> tuple
     return flat, counts, np.hstack([[structure(t, w) for t, w in zip(texts, words, strict=True)], known])
 
 
+def words_per_text(counts: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The number of words of each text, from its number of buckets and how often each occurs."""
+    return np.bincount(np.repeat(np.arange(len(counts)), counts), times, len(counts))
+
+
 @dataclass
 class FactorisationMachine:
     """``words`` and ``others`` have a row per feature: its weight, then its vector."""
@@ -67,26 +72,32 @@ class FactorisationMachine:
     words: np.ndarray
     others: np.ndarray
 
-    def parts(self, flat: np.ndarray, counts: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def parts(self, flat: np.ndarray, counts: np.ndarray, others: np.ndarray,
+              times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Sums over each text's features: of weight and vector, and of the squared vectors.
-        A word counts with the inverse of the number of words."""
+        A word counts with the inverse of the number of words, and as often as ``times`` says."""
         rows = np.hstack([self.words, (self.words[:, 1:] ** 2).sum(1, keepdims=True)]).astype(np.float32)[flat]
+        size = np.maximum(counts if times is None else words_per_text(counts, times), 1)
+        if times is not None:
+            rows *= times[:, None]
         sums = np.zeros((len(counts), rows.shape[1]))
         if len(flat):
             filled = counts > 0
             sums[filled] = np.add.reduceat(rows, (np.cumsum(counts) - counts)[filled], axis=0)
-        size = np.maximum(counts, 1)
         squares = sums[:, -1] / size**2 + others**2 @ (self.others[:, 1:] ** 2).sum(1)
         return sums[:, :-1] / size[:, None] + others @ self.others, squares
 
-    def scores(self, flat: np.ndarray, counts: np.ndarray, others: np.ndarray) -> np.ndarray:
-        sums, squares = self.parts(flat, counts, others)
+    def scores(self, flat: np.ndarray, counts: np.ndarray, others: np.ndarray,
+               times: np.ndarray | None = None) -> np.ndarray:
+        sums, squares = self.parts(flat, counts, others, times)
         return 1 / (1 + np.exp(-(self.bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(1) - squares) / 2)))
 
 
-def fit(flat: np.ndarray, counts: np.ndarray, others: np.ndarray, labels: np.ndarray, rounds: int = 30,
-        rate: float = 0.02, size: int = 128, seed: int = 0) -> FactorisationMachine:
-    """Fit by stochastic gradient descent with Adam's step sizes; both labels weigh the same in total."""
+def fit(flat: np.ndarray, times: np.ndarray, counts: np.ndarray, others: np.ndarray, labels: np.ndarray,
+        rounds: int = 30, rate: float = 0.02, size: int = 128, seed: int = 0) -> FactorisationMachine:
+    """Fit by stochastic gradient descent with Adam's step sizes; both labels weigh the same in total.
+
+    ``flat`` has each text's distinct buckets, ``times`` how often they occur in it."""
     random = np.random.default_rng(seed)
     values = [np.zeros(1), random.normal(0, 0.05, (BUCKETS, 1 + FACTORS)),
               random.normal(0, 0.05, (others.shape[1], 1 + FACTORS))]
@@ -98,16 +109,16 @@ def fit(flat: np.ndarray, counts: np.ndarray, others: np.ndarray, labels: np.nda
         order = random.permutation(len(counts))
         for chosen in np.split(order, range(size, len(order), size)):
             own = np.concatenate([np.arange(ends[i] - counts[i], ends[i]) for i in chosen])
-            n, words, rest = counts[chosen], flat[own], others[chosen]
+            n, words, often, rest = counts[chosen], flat[own], times[own], others[chosen]
             model = FactorisationMachine(values[0][0], *values[1:])
-            error = (model.scores(words, n, rest) - labels[chosen]) * weights[chosen] / len(chosen)
-            sums = model.parts(words, n, rest)[0]
+            error = (model.scores(words, n, rest, often) - labels[chosen]) * weights[chosen] / len(chosen)
+            sums = model.parts(words, n, rest, often)[0]
             sums[:, 0] = 1  # the slope of a feature's weight
-            part, share = np.repeat(np.arange(len(n)), n), 1 / np.maximum(n, 1)
+            part, share = np.repeat(np.arange(len(n)), n), 1 / np.maximum(words_per_text(n, often), 1)
             # A word's slope is its share times (sum - own vector times share), and so for the other features.
-            slope_words = np.stack([np.bincount(words, (error * share * sums[:, f])[part], BUCKETS)
+            slope_words = np.stack([np.bincount(words, (error * share * sums[:, f])[part] * often, BUCKETS)
                                     for f in range(1 + FACTORS)], axis=1)
-            slope_words[:, 1:] -= values[1][:, 1:] * np.bincount(words, (error * share**2)[part], BUCKETS)[:, None]
+            slope_words[:, 1:] -= values[1][:, 1:] * np.bincount(words, (error * share**2)[part] * often, BUCKETS)[:, None]
             slope_rest = rest.T @ (error[:, None] * sums)
             slope_rest[:, 1:] -= values[2][:, 1:] * (error @ rest**2)[:, None]
             step += 1
@@ -127,20 +138,37 @@ def learn_quality(docs: DataFrame, labels: DataFrame, texts: int = 1500, known:
                   label: str = "quality", key: str = "doc_id", text: str = "text") -> FactorisationMachine:
     """Fit on about ``texts`` labelled texts of each of the labels 0 and 1.
 
-    ``known`` names numeric columns of ``docs`` to use as features.  Of texts
-    above 100,000 characters the first 100,000 are learned from.  Without any
-    labelled text, every score is 0.5.
+    ``known`` names numeric columns of ``docs`` to use as features.  Whole texts are
+    learned from, of which only the features are collected.  Without any labelled
+    text, every score is 0.5.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets = WordBuckets()
+        for batch in batches:
+            start = 0
+            for part in in_portions([t or "" for t in batch.column(1).to_pylist()], 1_000_000):
+                own = batch.slice(start, len(part))
+                start += len(part)
+                flat, counts, others = features(
+                    part, np.array(own.column(2).to_pylist(), float).reshape(len(part), -1), buckets)
+                found = [np.unique(w, return_counts=True) for w in np.split(flat, np.cumsum(counts)[:-1])]
+                yield pa.RecordBatch.from_arrays(
+                    [own.column(0), own.column(3), pa.array([w.astype("<i4").tobytes() for w, _ in found], pa.binary()),
+                     pa.array([n.astype("<i4").tobytes() for _, n in found], pa.binary()),
+                     pa.array(others.tolist(), pa.list_(pa.float64()))], names=["key", "label", "words", "times", "others"])
+
     chosen = sample_per_label(labels.where(F.col(label).isin(0, 1)), label, key, texts)
     rows = _known(docs, key, text, known).join(
         F.broadcast(chosen.select(key, F.col(label).cast("int").alias("label"))), key).select(
-        F.substring("text", 1, 100_000), "known", "label", key).collect()
-    rows.sort(key=lambda r: (str(r[3]), r[0] or ""))
+        F.col(key).cast("string").alias("key"), "text", "known", "label").mapInArrow(
+        run, "key string, label int, words binary, times binary, others array<double>").collect()
+    rows.sort(key=lambda r: (r.key, r.words, r.times, r.others))
     if not rows:
         return FactorisationMachine(0.0, np.zeros((BUCKETS, 1 + FACTORS)),
                                     np.zeros((len(STATISTICS) + len(known), 1 + FACTORS)))
-    columns = features([r[0] or "" for r in rows], np.array([r.known for r in rows], float), WordBuckets())
-    return fit(*columns, np.array([r.label for r in rows], float))
+    flat, times = (np.frombuffer(b"".join(r[c] for r in rows), "<i4") for c in ("words", "times"))
+    return fit(flat, times, np.array([len(r.words) // 4 for r in rows]), np.array([r.others for r in rows]),
+               np.array([r.label for r in rows], float))
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, known: Sequence[str] = ("n_chars",),

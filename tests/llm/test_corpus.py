@@ -232,6 +232,16 @@ def test_quality_of_held_out_documents(spark, sf, docs):
     assert {r.score for r in quality.score_quality(docs, model, known=("number",)).collect()} == {0.5}
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    clean = prose(5, 20_000)
+    assert len(clean) > 100_000
+    rows = [(k, clean + (" #$%" * 20_000 if k % 2 else ""), 1.0, 1 - k % 2) for k in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, number double, quality int")
+    model = quality.learn_quality(docs.drop("quality"), docs.select("doc_id", "quality"), known=("number",))
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, model, known=("number",)).collect()}
+    assert min(scores[k] for k in range(0, 8, 2)) > 0.5 > max(scores[k] for k in range(1, 8, 2)), scores
+
+
 def test_interactions_equal_the_sum_over_pairs():
     draw = np.random.default_rng(3)
     model = quality.FactorisationMachine(0.3, draw.normal(size=(quality.BUCKETS, 1 + quality.FACTORS)),
