@@ -13,15 +13,18 @@ import functools
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
+from innkeep.llm.bpe import byte_letters
 from innkeep.llm.files import new_file, open_input, open_output
 from innkeep.session import new_output_dir
 from innkeep.sources.tables import read_table
@@ -31,8 +34,8 @@ BLOCK = 256
 FITTING = 90
 CACHED_WORDS = 1_000_000
 CACHED_PIECES = 1_500_000
-# The pattern by which word-end tokenizers of this kind split words into pieces.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# The pattern by which word-end tokenizers of this kind split words into pieces, and the blanks between words.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+| ")
 # Words of ASCII and Latin letters, whose lower case and normal form are beyond doubt.
 PLAIN = re.compile(r"[\n!-~\u00c0-\u024f]*")
 FRAME_DOCS = 500
@@ -95,7 +98,7 @@ def read_frames(source) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         yield keys, lengths, unpack_ids(sections, int(lengths.sum()))
 
 
-class WordCache(dict):
+class WordCache:
     """Ids of each word between two blanks.  The tokenizer drops white space and
     never joins across it, so a text's ids are those of its words in turn.  A word
     of common letters and marks has the ids of its pieces in lower case, which
@@ -105,48 +108,54 @@ class WordCache(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # Pieces are in lower case and normal form already and need no further splitting.
-        self.for_pieces = Tokenizer.from_file(path)
-        self.for_pieces.no_truncation()
-        self.for_pieces.no_padding()
-        self.for_pieces.normalizer = None
-        self.for_pieces.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocab = self.tokenizer.get_vocab()
         self.ends_piece = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_piece[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
-        self.pieces: dict[str, bytes] = {}
-
-    def encode_words(self, words: list[str]) -> None:
-        codes = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        for word, code in zip(words, codes, strict=True):
-            self[word] = np.array(code.ids, "<u4").tobytes()
-
-    def encode_pieces(self, pieces: list[str]) -> None:
-        """Encode pieces as one text; the last id of each is one that ends a piece."""
-        for start in range(0, len(pieces), 10_000):
-            part = pieces[start:start + 10_000]
-            ids = np.array(self.for_pieces.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
-            data = ids.tobytes()
-            for piece, begin, end in zip(part, [0, *ends[:-1]], ends, strict=True):
-                self.pieces[piece] = data[begin:end]
-
-    def add(self, words: set[str]) -> None:
-        for known, most in ((self, CACHED_WORDS), (self.pieces, CACHED_PIECES)):
-            if len(known) > most:
-                known.clear()
-        plain, others = {}, []
-        for word in words.difference(self):
-            if PLAIN.fullmatch(word) and "<|" not in word:
-                lower = word.lower()
-                plain[word] = [lower] if lower.isalpha() else PIECES.findall(lower)
-            else:
-                others.append(word)
-        self.encode_words(others)
-        self.encode_pieces([*set().union(*plain.values()).difference(self.pieces)])
-        for word, pieces in plain.items():
-            self[word] = b"".join(map(self.pieces.__getitem__, pieces))
+        # Ids ascend in the order of the merges.  A line feed, which no piece has, stands for the end of a piece.
+        byte_of = {letter: bytes([b]) for b, letter in enumerate(byte_letters())}
+        added = self.tokenizer.get_added_tokens_decoder()
+        ranks = {b"".join(map(byte_of.__getitem__, token.removesuffix("</w>"))) + b"\n" * token.endswith("</w>"): i
+                 for token, i in vocab.items() if i not in added}
+        self.for_pieces = tiktoken.Encoding("pieces", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {" ": b""}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        parted = [text.split(" ") for text in texts]
+        ends = np.cumsum([*map(len, parted)]).tolist()
+        words = [*chain.from_iterable(parted)]
+        ids = [*map(self.words.get, words)]
+        if None in ids:
+            places = [i for i, known in enumerate(ids) if known is None]
+            new = self.encode_words([*{words[i] for i in places}])
+            for i in places:
+                ids[i] = new[words[i]]
+            if len(self.words) > CACHED_WORDS:  # the words of the texts at hand are likely to come again
+                self.words = dict(zip(words, ids, strict=True))
+            self.words |= new
+        return [b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        plain = [word for word in words if PLAIN.fullmatch(word) and "<|" not in word]
+        others = [*set(words).difference(plain)]
+        codes = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found = {word: np.array(code.ids, "<u4").tobytes() for word, code in zip(others, codes, strict=True)}
+        pieces = PIECES.findall("".join(word.lower() + " " for word in plain))
+        ids = self.encode_pieces(pieces)
+        ends = np.cumsum([*map(len, ids)])[[i for i, piece in enumerate(pieces) if piece == " "]].tolist() if plain else []
+        data = b"".join(ids)
+        return found | {word: data[a:b] for word, a, b in zip(plain, [0, *ends], ends)}
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Encode new pieces as one text; the last id of each is one that ends a piece."""
+        new = [*set(pieces).difference(self.pieces)]
+        if len(self.pieces) + len(new) > CACHED_PIECES:
+            self.pieces = {piece: self.pieces[piece] for piece in {" ", *pieces} if piece in self.pieces}
+        ids = np.array(self.for_pieces.encode_ordinary("".join(piece + "\n" for piece in new)), "<u4")
+        ends, data = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist(), ids.tobytes()
+        self.pieces |= {piece: data[a:b] for piece, a, b in zip(new, [0, *ends], ends)}
+        return [*map(self.pieces.__getitem__, pieces)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -176,9 +185,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 out = open_output(path)
             for start in range(0, batch.num_rows, FRAME_DOCS):
                 part = batch.slice(start, FRAME_DOCS)
-                texts = [(t or "").split(" ") for t in part.column(1).to_pylist()]
-                words.add(set().union(*texts))
-                ids = [b"".join(map(words.__getitem__, t)) + end for t in texts]
+                ids = [x + end for x in words.encode([t or "" for t in part.column(1).to_pylist()])]
                 lengths = np.array([len(x) // 4 for x in ids], np.int64)
                 write_frame(out, part.column(0).to_numpy(), lengths, np.frombuffer(b"".join(ids), "<u4"))
                 rows, total = rows + len(ids), total + int(lengths.sum())
