@@ -146,11 +146,12 @@ def keep_chosen(docs: DataFrame, rows: DataFrame, own_id: Column, own_digest: Co
                                                         "stays"), "rows-to-drop")
     # Rows that repeat a whole id and text are few as a rule: written apart, they can be broadcast.
     repeated = publish(pairs.where("stays"), "repeated-rows")
-    marked = docs.withColumn("own_id", own_id).withColumn("own_digest", own_digest)
+    # The caller's columns stay apart in one, whatever their names.
+    marked = docs.select(F.struct("*").alias("row"), own_id.alias("own_id"), own_digest.alias("own_digest"))
     same = (F.col("own_id") == F.col("other_id")) & (F.col("own_digest") == F.col("other_digest"))
     single = marked.join(pairs, same, "left_anti")
     firsts = marked.join(repeated, same, "left_semi").dropDuplicates(["own_id", "own_digest"])
-    return single.unionByName(firsts).select(docs.columns)
+    return single.unionByName(firsts).select("row.*")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -31,9 +31,9 @@ def new_file(folder: str, suffix: str) -> str:
 
 def open_output(path: str):
     store, inner = resolve(path)
-    return store.open_output_stream(inner)
+    return store.open_output_stream(inner, compression=None)  # as it is, whatever the suffix
 
 
 def open_input(path: str):
     store, inner = resolve(path)
-    return store.open_input_stream(inner)
+    return store.open_input_stream(inner, compression=None)

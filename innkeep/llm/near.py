@@ -8,11 +8,11 @@ Texts that meet are then compared exactly, shingle by shingle.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +35,7 @@ class WordHashes(dict):
     """A 64-bit hash of each word."""
 
     def __missing__(self, word: str) -> int:
-        data = word.encode()
-        self[word] = value = zlib.crc32(data) << 32 | zlib.crc32(data, 0x9E3779B9)
+        self[word] = value = xxhash.xxh3_64_intdigest(word.encode())
         return value
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -70,34 +71,44 @@ def fields_of(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
+def fits(digest: str | None, data: bytes) -> bool:
+    """Whether the data have the given digest, in base 32 or hexadecimal.  None and unknown kinds can't be checked."""
+    kind, _, value = (digest or "").lower().partition(":")
+    if kind.replace("-", "") not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(kind.replace("-", ""), data)
+    return value in (found.hexdigest(), base64.b32encode(found.digest()).decode().lower())
+
+
 def read_records(source) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
-    """The WARC fields, HTTP fields and payload of each record.
+    """The WARC fields, HTTP fields and payload of each record, of any type.
 
-    Raises ValueError if a record's length or one of its digests doesn't fit.
+    A record that holds no HTTP message has no HTTP fields; its payload is its whole
+    block.  Raises ValueError if a record's length or one of its digests doesn't fit.
     """
     for member in members(source):
         head, _, rest = bytes(member).partition(b"\r\n\r\n")
         fields = fields_of(head)
-        size = int(fields["content-length"])
+        name, size = fields.get("warc-record-id", "a record without id"), int(fields["content-length"])
         block = rest[:size]
         if len(block) != size or rest[size:] != b"\r\n\r\n":
-            raise ValueError(f"{fields['warc-record-id']}: the content length doesn't fit")
-        http, _, payload = block.partition(b"\r\n\r\n")
-        if fields["warc-block-digest"] != f"sha1:{sha1_base32(block)}":
-            raise ValueError(f"{fields['warc-record-id']}: the block doesn't fit its digest")
-        if fields["warc-type"] == "response" and fields["warc-payload-digest"] != f"sha1:{sha1_base32(payload)}":
-            raise ValueError(f"{fields['warc-record-id']}: the payload doesn't fit its digest")
+            raise ValueError(f"{name}: the content length doesn't fit")
+        http, payload = b"", block
+        if fields.get("content-type", "").startswith("application/http"):
+            http, _, payload = block.partition(b"\r\n\r\n")
+        if not fits(fields.get("warc-block-digest"), block):
+            raise ValueError(f"{name}: the block doesn't fit its digest")
+        if fields.get("warc-type") != "revisit" and not fits(fields.get("warc-payload-digest"), payload):
+            raise ValueError(f"{name}: the payload doesn't fit its digest")
         yield fields, fields_of(http), payload
 
 
 def stored_pages(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """For each page whose payload equals that of a page with a larger id: its
-    id and the largest such id.  Payloads below ``min_bytes`` never count as equal."""
-    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    digests = pages.select("page_id", F.sha2(payload, 256).alias("digest")).where(
-        F.col("page_id").isNotNull() & (F.octet_length(payload) >= min_bytes))
+    """For each page and payload that a page with a larger id has too: the page's
+    id, the payload's digest and the largest such id.  Payloads below ``min_bytes`` never count as equal."""
+    digests = pages.select("page_id", "digest").where(F.octet_length("html") >= min_bytes)
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(kept, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(kept, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
@@ -107,8 +118,11 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     is an empty payload.  Rows without a page_id are left out, as records are
     named by it; repeated ids each get a record.
     """
-    rows = (pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-            .where("page_id is not null").join(stored_pages(pages, min_bytes), "page_id", "left"))
+    rows = (pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
+                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
+            .where("page_id is not null").withColumn("digest", F.sha2("html", 256)))
+    # Repeated ids may have different pages, so a revisit is known by its payload too.
+    rows = rows.join(stored_pages(rows, min_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, count = None, 0
@@ -130,8 +144,11 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """Read the listed archives: a row per record with its page_id, url, type,
     the length and SHA-1 of the full payload, the page a revisit refers to, and
-    the payload itself unless ``with_payload`` is false (null for revisits)."""
-    page = lambda name: int(name.removeprefix("<urn:page:").removesuffix(">"))
+    the payload itself unless ``with_payload`` is false (null for revisits).
+
+    Archives written elsewhere can be read too.  Their records have no page_id, and what they don't tell is null.
+    """
+    page = lambda name: int(name[10:-1]) if name and re.fullmatch(r"<urn:page:-?\d+>", name) else None
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("refers_to", pa.int64()), ("payload", pa.binary())])
@@ -142,12 +159,14 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                 rows, size = [], 0
                 with open_input(path) as source:
                     for warc, http, payload in read_records(source):
-                        revisit = warc["warc-type"] == "revisit"
+                        revisit = warc.get("warc-type") == "revisit"
+                        digest = warc.get("warc-payload-digest", "")
+                        length = http.get("content-length", "") if revisit else len(payload)
                         rows.append({
-                            "page_id": page(warc["warc-record-id"]), "url": warc["warc-target-uri"],
-                            "record_type": warc["warc-type"], "payload_bytes": int(http["content-length"]),
-                            "payload_digest": warc["warc-payload-digest"].removeprefix("sha1:"),
-                            "refers_to": page(warc["warc-refers-to"]) if revisit else None,
+                            "page_id": page(warc.get("warc-record-id")), "url": warc.get("warc-target-uri"),
+                            "record_type": warc.get("warc-type"), "payload_bytes": int(length) if length != "" else None,
+                            "payload_digest": digest[5:] if digest.startswith("sha1:") else None if revisit else sha1_base32(payload),
+                            "refers_to": page(warc.get("warc-refers-to")),
                             "payload": payload if with_payload and not revisit else None})
                         size += len(payload)
                         if len(rows) >= 5000 or with_payload and size > 16_000_000:

@@ -3,6 +3,7 @@
 All texts are made up for these tests.
 """
 
+import gzip
 import hashlib
 import io
 import os
@@ -75,7 +76,10 @@ def test_packed_blocks_round_trip(ids):
 def test_archives_round_trip_and_revisit_equal_pages(spark):
     pages = {1: "<p>a</p>", 2: None, 3: "<p>a</p>", 4: "", 5: "x\r\n\r\nWARC/1.1\r\n" * 9, 6: "<p>a</p>"}
     rows = spark.createDataFrame([(k, "http://made.up/ x", h) for k, h in pages.items()], "page_id long, url string, html string")
-    got = {r.page_id: r for r in warc.read_archives(warc.write_archives(rows, new_output_dir(spark, "warc"))).collect()}
+    archives = warc.write_archives(rows, new_output_dir(spark, "warc"))
+    with open(archives.first().path.removeprefix("file:"), "rb") as f:
+        assert gzip.decompress(f.read()).startswith(b"WARC/1.1\r\n")
+    got = {r.page_id: r for r in warc.read_archives(archives).collect()}
     assert {k: r.refers_to for k, r in got.items()} == {1: 6, 2: 4, 3: 6, 4: None, 5: None, 6: None}
     for key, row in got.items():
         data = (pages[key] or "").encode()
@@ -85,8 +89,39 @@ def test_archives_round_trip_and_revisit_equal_pages(spark):
 
 def test_damaged_archive_is_refused():
     record = warc.record_of(1, "http://made.up/", b"text", None)
-    with pytest.raises(ValueError):
-        list(warc.read_records(io.BytesIO(record[:-9])))
+    plain = gzip.decompress(record)
+    assert len(list(warc.read_records(io.BytesIO(record * 2)))) == 2
+    for damaged in (record[:-9], gzip.compress(plain.replace(b"\r\n\r\ntext", b"\r\n\r\nnext")),
+                    gzip.compress(plain.replace(b"text\r\n", b"longer text\r\n"))):
+        with pytest.raises(ValueError):
+            list(warc.read_records(io.BytesIO(damaged)))
+
+
+def test_equal_ids_keep_their_own_pages(spark):
+    rows = spark.createDataFrame([(1, "A"), (1, "B"), (5, "A"), (None, "B")], "page_id long, html string").withColumn("url", F.lit("u"))
+    got = warc.read_archives(warc.write_archives(rows, new_output_dir(spark, "warc"))).collect()
+    assert sorted((r.page_id, r.refers_to or 0, r.payload or b"") for r in got) == [(1, 0, b"B"), (1, 5, b""), (5, 0, b"A")]
+
+
+def test_archives_from_elsewhere_are_read(spark):
+    record = lambda fields, block: gzip.compress(
+        ("WARC/1.0\r\n" + fields + f"Content-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n")
+    path = new_output_dir(spark, "elsewhere").removeprefix("file:")
+    os.makedirs(path)
+    with open(f"{path}/made-up.warc.gz", "wb") as f:  # records made up for this test
+        f.write(record("WARC-Type: warcinfo\r\nContent-Type: application/warc-fields\r\n", b"software: x\r\n\r\nmore"))
+        f.write(record("WARC-Type: response\r\nContent-Type: application/http; msgtype=response\r\n", b"HTTP/1.1 200 OK\r\n\r\npage"))
+        f.write(record("WARC-Type: revisit\r\nContent-Type: application/http\r\n", b"HTTP/1.1 200 OK\r\n\r\n"))
+    got = warc.read_archives(spark.createDataFrame([(f"{path}/made-up.warc.gz", 3)], "path string, n_records long")).collect()
+    assert [(r.record_type, r.page_id, r.payload_bytes, r.payload) for r in got] == [
+        ("warcinfo", None, 19, b"software: x\r\n\r\nmore"), ("response", None, 4, b"page"), ("revisit", None, None, None)]
+
+
+@pytest.mark.parametrize("drop", [exact.without_repeats, near.without_near_duplicates])
+def test_working_columns_do_not_touch_the_tables_own(spark, drop):
+    rows = spark.createDataFrame([(i, "same text here", i, "d", 7, b"x", True) for i in (1, 1, 2)],
+                                 "doc_id long, text string, own_id long, own_digest string, other_id int, other_digest binary, row boolean")
+    assert [tuple(r)[2:] for r in drop(rows).collect()] in ([(1, "d", 7, b"x", True)], [(2, "d", 7, b"x", True)])
 
 
 def test_repetition_counts(docs, none):
