@@ -44,3 +44,14 @@ def add_days(ts, days) -> Column:
     t = F.col(ts) if isinstance(ts, str) else ts
     n = days if isinstance(days, Column) else F.lit(days)
     return t + F.make_dt_interval(days=n)
+
+
+def utc_month(ts: str) -> Column:
+    """The calendar month of an instant in UTC as yyyy-MM, whatever the session's time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(ts).cast("timestamp_ntz"))
+    return F.date_format(wall, "yyyy-MM")
+
+
+def clock_hour(ts: str) -> Column:
+    """The start of the clock hour of an instant in UTC."""
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(F.col(ts)) / 3600) * 3600)

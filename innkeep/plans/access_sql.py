@@ -38,3 +38,13 @@ PHONEBOOK_NAME_GROUPS_SQL = f"""
 SELECT min(last_name) AS name, count(DISTINCT last_name) AS spellings, count(DISTINCT guest_id) AS guests
 FROM (SELECT DISTINCT * FROM guests) WHERE last_name IS NOT NULL GROUP BY {_PB.format(c='last_name')}
 """
+
+INACTIVE_LOGIN_REQUESTS_SQL = """
+WITH pairs AS (
+  SELECT r.request_id, r.account_name, r.client_host, r.requested_at, s.active AS start,
+         (SELECT max({'changed_at': c.changed_at, 'change_seq': c.change_seq, 'active': c.active}) FROM staff_changes c
+          WHERE c.staff_id = s.staff_id AND c.changed_at <= r.requested_at) AS last
+  FROM access_requests r JOIN staff s ON s.username = r.account_name WHERE r.account_name <> '')
+SELECT request_id, account_name, client_host, requested_at, max(last.changed_at) AS last_change_at FROM pairs
+GROUP BY ALL HAVING NOT bool_or(coalesce(CASE WHEN last IS NULL THEN start ELSE last.active END = 1, false))
+"""

@@ -10,8 +10,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.functions.dates import ntz
+from innkeep.functions.dates import clock_hour, ntz, utc_month
 from innkeep.operators import changes as CH
+from innkeep.operators import constraints as C
 from innkeep.operators.ordering import with_position, with_previous
 from innkeep.session import new_output_dir
 from innkeep.sources.store import exists, publish, write_table
@@ -101,6 +102,21 @@ def renumber_countries_cascade(spark: SparkSession, folder: str, offset: int = 1
     return publish(CH.cascade_update(t.bookings, "country_id", key_map), "bookings-next", out + "/bookings")
 
 
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The change with the largest ``change_seq`` of each booking: its op and values, in ``_c``."""
+    return changes.groupBy("booking_id").agg(F.max_by(F.struct("op", *BOOKING_VALUES), "change_seq").alias("_c"))
+
+
+def apply_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The bookings after all changes.  A booking's last change decides: I or U leaves
+    one row with its values, D none; bookings without a change keep their rows."""
+    last = last_changes(changes)
+    untouched = bookings.join(last.select("booking_id"), "booking_id", "left_anti")
+    changed = last.where(F.col("_c.op").isin("I", "U")).select(
+        "booking_id", *[F.col(f"_c.{c}").alias(c) for c in BOOKING_VALUES])
+    return untouched.unionByName(changed.select(*bookings.columns))
+
+
 def replay_bookings(snapshot: DataFrame, changes: DataFrame, cutoff) -> DataFrame:
     """The bookings table as it stood at ``cutoff``.
 
@@ -113,12 +129,7 @@ def replay_bookings(snapshot: DataFrame, changes: DataFrame, cutoff) -> DataFram
     ch = changes.distinct()
     stop = F.broadcast(ch.where(F.col("changed_at") >= cutoff).agg(F.min("change_seq").alias("_stop")))
     replayed = ch.crossJoin(stop).where(F.col("_stop").isNull() | (F.col("change_seq") < F.col("_stop")))
-    last = replayed.groupBy("booking_id").agg(
-        F.max_by(F.struct("op", *BOOKING_VALUES), "change_seq").alias("_c"))
-    untouched = snapshot.distinct().join(last.select("booking_id"), "booking_id", "left_anti")
-    changed = last.where(F.col("_c.op").isin("I", "U")).select(
-        "booking_id", *[F.col(f"_c.{c}").alias(c) for c in BOOKING_VALUES])
-    return untouched.unionByName(changed.select(*snapshot.columns))
+    return apply_changes(snapshot.distinct(), replayed)
 
 
 def bookings_as_of(spark: SparkSession, folder: str,
@@ -131,6 +142,27 @@ def bookings_as_of(spark: SparkSession, folder: str,
     return replay_bookings(t.bookings, t.booking_changes, F.lit(cutoff))
 
 
+def strict_booking_writes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply the booking change log write by write, under the rule that a booking
+    departs after it arrives.
+
+    The changes of one clock hour are one write.  If any of them breaks the rule, none of
+    them applies.  The next state of bookings is written to ``out``; bookings that
+    are stored already aren't checked.  Returns a row per write with its number of
+    changes and violations, whether it applied, and the error number if it didn't.
+    """
+    t = Tables(spark, folder)
+    out = out or new_output_dir(spark, "strict-writes")
+    log = t.booking_changes.dropDuplicates(["change_seq"]).withColumn("write_hour", clock_hour("changed_at"))
+    breaks = F.col("op").isin("I", "U") & C.date_order_fails()
+    writes = publish(log.groupBy("write_hour").agg(F.count("*").alias("changes"), F.count_if(breaks).alias("violations")).select(
+        "*", (F.col("violations") == 0).alias("applied"), F.when(F.col("violations") > 0, C.DATE_ORDER).alias("code")),
+        "writes", f"{out}/writes")
+    applied = log.join(writes.where("not applied").select("write_hour"), "write_hour", "left_anti")
+    write_table(apply_changes(t.bookings, applied), f"{out}/bookings")
+    return writes
+
+
 def booking_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every version of every booking, and from which change to which it held.
 
@@ -193,26 +225,52 @@ def staff_apply_changes(spark: SparkSession, folder: str, out: str | None = None
     return publish(nxt, "staff-next", out)
 
 
-def password_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """One audit row per staff change that changes, sets or clears a
-    password (byte for byte, NULL counting as a value), without any
-    password value.  Rows take log ids after the largest one in the audit log
-    ``out`` and are appended to it; by default they start a new log."""
-    t = Tables(spark, folder)
+def password_changes(t: Tables) -> DataFrame:
+    """An audit row for each staff change that changes, sets or clears a password
+    (byte for byte, NULL counting as a value), without any password value."""
     ch = _with_previous_values(t, ["password"])
-    hit = ch.where(~F.col("password").eqNullSafe(F.col("prev_password")))
-    rows = hit.select(
+    return ch.where(~F.col("password").eqNullSafe(F.col("prev_password"))).select(
         "change_seq", F.lit("staff").alias("table_name"), F.col("staff_id").cast("bigint").alias("record_id"),
         F.lit("PASSWORD_CHANGED").alias("action"), F.lit(None).cast("string").alias("old_value"),
         F.lit(None).cast("string").alias("new_value"), "changed_at")
-    log = spark.read.parquet(out) if out and exists(spark, out) else spark.createDataFrame([], "log_id bigint")
-    logged = publish(CH.assign_ids(rows, log, "log_id", ["change_seq"]), "audit-log")
-    if out:
-        write_table(logged, out, mode="append")
-    return logged.select(
+
+
+def append_to_log(rows: DataFrame, path: str, repeatable: bool = False) -> DataFrame:
+    """Append audit rows to the log at ``path`` and return them.
+
+    They take log ids after the largest one, without gaps, in the order of ``change_seq``.
+    Rows in the log are never touched.  A ``repeatable`` run leaves out changes that the log has already.
+    """
+    spark = rows.sparkSession
+    log = spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], "log_id bigint, change_seq bigint")
+    if repeatable:
+        rows = rows.join(log.select("change_seq"), "change_seq", "left_anti")
+    # Written apart first: the log can't be read while it is appended to.
+    new = publish(CH.assign_ids(rows, log, "log_id", ["change_seq"]), "audit-rows")
+    write_table(new, path, mode="append")
+    return new
+
+
+def password_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Audit all password changes; they are appended to the audit log ``out``, by default a new one."""
+    return append_to_log(password_changes(Tables(spark, folder)), out or new_output_dir(spark, "audit-log")).select(
         "change_seq", "table_name", "record_id", "action", "old_value", "new_value", "changed_at")
 
 
+def audit_log_append(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fill the audit log ``out`` month by month and return the whole log.
+
+    A month's password changes are one run.  The password before a change may
+    come from an earlier month.  Months that the log has already add nothing.
+    """
+    out = out or new_output_dir(spark, "audit-log")
+    changes = publish(password_changes(Tables(spark, folder)).withColumn("month", utc_month("changed_at")), "password-changes")
+    # One row per calendar month comes to the driver.
+    for month in sorted(row.month for row in changes.select("month").distinct().collect()) or [""]:
+        append_to_log(changes.where(F.col("month") == month).drop("month"), out, repeatable=True)
+    return spark.read.parquet(out).select("log_id", *changes.drop("month").columns)
+
+
 def transfer_batch(accounts: DataFrame, key: str) -> DataFrame:
     """The test batch: account k (0-based, in key order) sends 1000.00 to the
     next larger key (transfer 2k) and 500.00 to the next smaller key

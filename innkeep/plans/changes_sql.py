@@ -98,3 +98,35 @@ UNION ALL
 SELECT booking_id, guest_id, arrival, departure, country_id, change_seq, until_seq, changed_at, valid_until
 FROM ended WHERE op <> 'D'
 """
+
+STRICT_BOOKING_WRITES_SQL = """
+SELECT date_trunc('hour', changed_at) AS write_hour, count(*) AS changes,
+       count(*) FILTER (WHERE op <> 'D' AND departure <= arrival) AS violations,
+       violations = 0 AS applied, CASE WHEN violations > 0 THEN 1644 END AS code
+FROM (SELECT DISTINCT * FROM booking_changes) GROUP BY 1
+"""
+
+STRICT_BOOKING_STATE_SQL = """
+WITH log AS (SELECT DISTINCT *, date_trunc('hour', changed_at) AS write_hour FROM booking_changes),
+aborted AS (SELECT write_hour FROM log WHERE op <> 'D' AND departure <= arrival),
+applied AS (SELECT * FROM log WHERE write_hour NOT IN (FROM aborted)),
+last AS (SELECT * FROM applied QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY change_seq DESC) = 1)
+SELECT * FROM bookings WHERE booking_id NOT IN (SELECT booking_id FROM last)
+UNION ALL SELECT booking_id, guest_id, arrival, departure, country_id FROM last WHERE op <> 'D'
+"""
+
+AUDIT_LOG_APPEND_SQL = f"""
+SELECT row_number() OVER (ORDER BY date_trunc('month', changed_at), change_seq) AS log_id, *
+FROM ({PASSWORD_AUDIT_SQL.strip().rstrip(';')})
+"""
+
+ARRIVALS_BY_DAY_SQL = """
+WITH last AS (SELECT * FROM booking_changes QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY change_seq DESC) = 1),
+state AS (SELECT booking_id, arrival, departure FROM bookings WHERE booking_id NOT IN (SELECT booking_id FROM last)
+          UNION ALL SELECT booking_id, arrival, departure FROM last WHERE op <> 'D'),
+moves AS (SELECT booking_id, CAST(arrival AS DATE) AS day, 'a' AS side FROM state
+          UNION ALL SELECT booking_id, CAST(departure AS DATE), 'd' FROM state)
+SELECT day, count(DISTINCT booking_id) FILTER (WHERE side = 'a') AS arrivals,
+       count(DISTINCT booking_id) FILTER (WHERE side = 'd') AS departures
+FROM moves WHERE day IS NOT NULL GROUP BY day
+"""

@@ -13,13 +13,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.functions.money import MONEY
 from innkeep.operators import changes as CH
 from innkeep.operators import constraints as C
 from innkeep.operators import quality as Q
+from innkeep.plans.changes import apply_changes, last_changes
 from innkeep.plans.constraints import item_check_rules
+from innkeep.plans.reports import revenue_by_month_frame
 from innkeep.session import new_output_dir
 from innkeep.sources.delimited import ADDRESS_FILES, BOOKING_FILES, ITEM_FILES, FileLayout, Parsed, parse_lines
-from innkeep.sources.store import publish, write_table
+from innkeep.sources.store import exists, publish, write_table
 from innkeep.sources.tables import BOOKING_ITEMS, Tables
 
 ITEM_COLUMNS = BOOKING_ITEMS.columns
@@ -76,6 +79,14 @@ def items_with_batch(spark: SparkSession, folder: str) -> DataFrame:
     return stored.unionByName(batch)
 
 
+def known_rows(t: Tables, name: str, target: str | None) -> DataFrame:
+    """The rows that an append must not repeat: the stored table and, if it is another one, the target."""
+    stored = t.table(name)
+    if target and exists(t.spark, target):
+        return stored.unionByName(t.spark.read.parquet(target).select(*stored.columns))
+    return stored
+
+
 def append_rows(rows: DataFrame, name: str, target: str | None) -> DataFrame:
     """Write the rows and return them; with a target, append them to that table too."""
     written = publish(rows, name)
@@ -94,20 +105,21 @@ def insert_item_defaults(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def insert_ignore_items(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Append only batch items whose id is new; the first line per id wins."""
-    t = Tables(spark, folder)
+    """Append only batch items whose id neither the stored items nor the target
+    have; the first line per id wins."""
     batch = item_batch(spark, folder)
-    rows = CH.insert_ignore(t.booking_items, batch, "item_id", ["file_name", "line_no"]).select(*ITEM_COLUMNS)
+    known = known_rows(Tables(spark, folder), "booking_items", out)
+    rows = CH.insert_ignore(known, batch, "item_id", ["file_name", "line_no"]).select(*ITEM_COLUMNS)
     return append_rows(rows, "items-appended", out)
 
 
 def assign_booking_ids(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Give the parsed new bookings consecutive ids after the largest stored
     id (at least 1087), in file and line order; with ``out``, append them to
-    that bookings table."""
+    that bookings table, after its largest id too."""
     t = Tables(spark, folder)
     new = booking_batch(spark, folder).drop("booking_id")
-    rows = CH.assign_ids(new, t.bookings, "booking_id", ["file_name", "line_no"], start=1087)
+    rows = CH.assign_ids(new, known_rows(t, "bookings", out), "booking_id", ["file_name", "line_no"], start=1087)
     assigned = publish(rows, "bookings-assigned")
     if out:
         write_table(assigned.select(*t.bookings.columns), out, mode="append")
@@ -152,11 +164,11 @@ def item_rules(batch: DataFrame, t: Tables) -> DataFrame:
 def validate_item_batch(spark: SparkSession, folder: str, out: str | None = None,
                         rejected: str | None = None) -> DataFrame:
     """Check every parsed item line against all item rules.  Accepted rows are
-    appended to the items table ``out``, if given; rejected rows are appended
+    appended to the items table ``out``, if given, whose ids count as taken; rejected rows are appended
     to the quarantine table ``rejected`` (a new one by default) with their rules."""
     t = Tables(spark, folder)
-    checked = item_rules(item_batch(spark, folder), t)
-    result = publish(checked, "items-validated")
+    known = Tables(spark, folder, booking_items=known_rows(t, "booking_items", out))
+    result = publish(item_rules(item_batch(spark, folder), known), "items-validated")
     if out:
         write_table(result.where("accepted").select(*ITEM_COLUMNS), out, mode="append")
     write_table(result.where("not accepted"), rejected or new_output_dir(spark, "items-rejected"), mode="append")
@@ -209,9 +221,13 @@ def booking_import(spark: SparkSession, folder: str, out: str | None = None) ->
     deferred, add lines with new ids (lowest line wins), repair dangling
     references, write the tables and the side reports, and return the row
     count of each table after import and repair."""
-    t = Tables(spark, folder)
-    out = out or new_output_dir(spark, "booking-import")
-    pb, pi = parsed(spark, folder, BOOKING_FILES), parsed(spark, folder, ITEM_FILES)
+    return import_bookings(Tables(spark, folder), out or new_output_dir(spark, "booking-import"))
+
+
+def import_bookings(t: Tables, out: str) -> DataFrame:
+    """``booking_import`` over the given tables."""
+    spark = t.spark
+    pb, pi = parse_lines(t.import_lines, BOOKING_FILES), parse_lines(t.import_lines, ITEM_FILES)
     write_table(pb.quarantine.unionByName(pi.quarantine), out + "/quarantine")
     bookings = t.distinct("bookings")
     items = t.distinct("booking_items")
@@ -237,3 +253,35 @@ def booking_import(spark: SparkSession, folder: str, out: str | None = None) ->
     return (b2.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("bookings").alias("table_name"), "row_count")
             .unionByName(i2.agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit("booking_items").alias("table_name"), "row_count")))
+
+
+def hostel_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole refresh: replay the booking change log, import the delivered files
+    into the result, and set the monthly revenue before and after side by side.
+
+    Items of bookings that the log deletes go with them, and come back only if they are
+    delivered again.  The refreshed tables, the quarantined lines and the items left without a
+    booking or staff member are written to ``out``; the stored tables stay as they are.
+    A month that only one side has counts 0 bookings and 0.00 on the other.
+    """
+    t = Tables(spark, folder)
+    out = out or new_output_dir(spark, "hostel-refresh")
+    log = t.booking_changes.distinct()
+    deleted = last_changes(log).where("_c.op = 'D'")
+    # Written first, since the import reads each of them several times.
+    replayed = Tables(spark, folder,
+                      bookings=publish(apply_changes(t.distinct("bookings"), log), "bookings", f"{out}/replayed/bookings"),
+                      booking_items=publish(CH.cascade_delete(t.booking_items, "booking_id", deleted, "booking_id"),
+                                            "booking-items", f"{out}/replayed/booking_items"))
+    import_bookings(replayed, out)
+    refreshed = Tables(spark, folder, bookings=spark.read.parquet(f"{out}/bookings"),
+                       booking_items=spark.read.parquet(f"{out}/booking_items"))
+    sides = []
+    for when, tables in (("before", t), ("after", refreshed)):
+        other = "after" if when == "before" else "before"
+        sides.append(revenue_by_month_frame(tables).select(
+            "month", F.col("bookings").alias(f"bookings_{when}"), F.col("net").alias(f"net_{when}"),
+            F.lit(0).cast("bigint").alias(f"bookings_{other}"), F.lit(0).cast(MONEY).alias(f"net_{other}")))
+    return sides[0].unionByName(sides[1]).groupBy("month").agg(
+        *(F.sum(c).cast("bigint" if c.startswith("b") else MONEY).alias(c)
+          for c in ("bookings_before", "net_before", "bookings_after", "net_after")))

@@ -164,7 +164,10 @@ def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct bookings and net per arrival month (YYYY-MM) for bookings with items."""
-    t = Tables(spark, folder)
+    return revenue_by_month_frame(Tables(spark, folder))
+
+
+def revenue_by_month_frame(t: Tables) -> DataFrame:
     j = _with_items(t)
     return j.groupBy(F.date_format("arrival", "yyyy-MM").alias("month")).agg(
         F.count_distinct("booking_id").alias("bookings"), money(F.sum("net_x100")).alias("net")
@@ -405,3 +408,46 @@ def register_report_views(spark: SparkSession, folder: str) -> list[str]:
     for report in reports:
         report(spark, folder).createOrReplaceTempView(report.__name__)
     return [report.__name__ for report in reports]
+
+
+REPORT_FUNCTIONS = {
+    "monthly_report": """(year INT, month INT) RETURNS TABLE (booking_id BIGINT, guest STRING, country STRING,
+        arrival TIMESTAMP_NTZ, departure TIMESTAMP_NTZ, nights INT, net DECIMAL(20,2))
+        RETURN SELECT * FROM booking_revenue
+        WHERE arrival >= make_timestamp_ntz(monthly_report.year, monthly_report.month, 1, 0, 0, 0)
+          AND arrival < make_timestamp_ntz(monthly_report.year, monthly_report.month, 1, 0, 0, 0) + INTERVAL 1 MONTH""",
+    "revenue_summary": """() RETURNS TABLE (bookings_total BIGINT, unique_guests BIGINT, total_net DECIMAL(20,2),
+        avg_nights DECIMAL(12,1)) RETURN SELECT * FROM revenue_summary""",
+    "booking_net": """(id BIGINT) RETURNS DECIMAL(20,2)
+        RETURN SELECT CAST(coalesce(max(net), 0) AS DECIMAL(20,2)) FROM booking_net WHERE booking_id = booking_net.id""",
+}
+
+
+def publish_reports(spark: SparkSession, folder: str) -> list[str]:
+    """Make all reports over the tables in ``folder`` available to SQL users of the
+    session, and return their names.
+
+    Besides the views of ``register_report_views``, there are the functions
+    ``monthly_report(year, month)`` and ``revenue_summary()``, which return rows, and
+    ``booking_net(id)``, which returns one amount, 0.00 for a booking without items.
+    Spark plans a call within another query as a join, not as a query per row.
+    """
+    views = register_report_views(spark, folder)
+    for name, definition in REPORT_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name} {definition}")
+    return sorted({*views, *REPORT_FUNCTIONS})
+
+
+def reports_by_sql(spark: SparkSession, folder: str, year: int = 2026, month: int = 6) -> DataFrame:
+    """Publish the reports, call each of the six main ones from SQL, and return its number of
+    rows and the sum of its net amounts; ``booking_net`` is called for every booking."""
+    publish_reports(spark, folder)
+    return spark.sql("""
+        SELECT 'booking_overview' AS report, count(*) AS row_count, CAST(NULL AS DECIMAL(20,2)) AS net FROM booking_overview
+        UNION ALL SELECT 'booking_revenue', count(*), CAST(sum(net) AS DECIMAL(20,2)) FROM booking_revenue
+        UNION ALL SELECT 'top_services', count(*), CAST(sum(net) AS DECIMAL(20,2)) FROM top_services
+        UNION ALL SELECT 'monthly_report', count(*), CAST(sum(net) AS DECIMAL(20,2)) FROM monthly_report(:year, :month)
+        UNION ALL SELECT 'revenue_summary', count(*), CAST(sum(total_net) AS DECIMAL(20,2)) FROM revenue_summary()
+        UNION ALL SELECT 'booking_net', count(*), CAST(sum(booking_net(booking_id)) AS DECIMAL(20,2))
+                  FROM (SELECT DISTINCT booking_id FROM booking_overview)
+        """, args={"year": year, "month": month})

@@ -217,3 +217,12 @@ SELECT m.movement, m.at, m.booking_id, g.first_name || ' ' || g.last_name AS gue
        CAST(date_diff('day', CAST(m.arrival AS DATE), CAST(m.departure AS DATE)) AS INTEGER) AS nights
 FROM m LEFT JOIN g ON m.guest_id = g.guest_id LEFT JOIN c ON m.country_id = c.country_id
 """
+
+REPORTS_BY_SQL_SQL = f"""
+SELECT 'booking_overview' AS report, count(*) AS row_count, CAST(NULL AS DECIMAL(20,2)) AS net FROM ({BOOKING_OVERVIEW_SQL})
+UNION ALL SELECT 'booking_revenue', count(*), sum(net) FROM ({BOOKING_REVENUE_SQL})
+UNION ALL SELECT 'top_services', count(*), sum(net) FROM ({TOP_SERVICES_SQL})
+UNION ALL SELECT 'monthly_report', count(*), sum(net) FROM ({MONTHLY_REPORT_SQL})
+UNION ALL SELECT 'revenue_summary', count(*), sum(total_net) FROM ({REVENUE_SUMMARY_SQL})
+UNION ALL SELECT 'booking_net', count(*), sum(net) FROM ({BOOKING_NET_SQL})
+"""

@@ -151,19 +151,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``t.bookings``, ``t.distinct('bookings')``."""
+    """Lazy access to the tables of one folder: ``t.bookings``, ``t.distinct('bookings')``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Tables given by name take the place of the stored ones, so that a job can run
+    on what another one has computed."""
+
+    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
         self.spark = spark
         self.folder = folder
+        self._given = given
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return self._given[name] if name in self._given else read_table(self.spark, self.folder, name)
 
     def distinct(self, name: str) -> DataFrame:
         """The table reduced to its distinct rows (identical repeats count once)."""

@@ -93,7 +93,7 @@ def audit_batch(batch: DataFrame, prior: DataFrame, bookings: DataFrame) -> tupl
     """
     b = batch.dropDuplicates(["change_seq"])
     ids = b.select("booking_id").distinct()
-    pr = _fold_state(prior.join(ids, "booking_id", "left_semi")).select(
+    pr = fold_state(prior.join(ids, "booking_id", "left_semi")).select(
         "booking_id", F.col("exists").alias("_p_exists"), F.col("last_seq").alias("_p_seq"),
         *[F.col(c).alias(f"_p_{c}") for c in VALUES])
     sn = snapshot_state(bookings.join(ids, "booking_id", "left_semi")).select(
@@ -121,14 +121,14 @@ def audit_batch(batch: DataFrame, prior: DataFrame, bookings: DataFrame) -> tupl
     return emitted, state
 
 
-def _fold_state(rows: DataFrame) -> DataFrame:
+def fold_state(rows: DataFrame) -> DataFrame:
     """Latest state per booking: the row of the highest ``batch_id``."""
     cols = [c for c in rows.columns if c not in ("booking_id", "batch_id")]
     return rows.groupBy("booking_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("_s")).select(
         "booking_id", *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
-def _state_rows(spark: SparkSession, root: str, base: int, upto: int) -> DataFrame:
+def state_rows(spark: SparkSession, root: str, base: int, upto: int) -> DataFrame:
     """State rows of the base written at batch ``base`` (all batches before
     it; none when ``base`` is 0) and the deltas of batches ``base`` to
     ``upto - 1``, each tagged with the batch it stands for.
@@ -178,9 +178,9 @@ def booking_change_stream_audit(spark: SparkSession, folder: str, out: str | Non
         # compact_every runs after all batches before it and writes the base.
         base = batch_id // compact_every * compact_every
         if base > 0 and batch_id == base:
-            folded = _fold_state(_state_rows(spark, state_root, base - compact_every, base))
+            folded = fold_state(state_rows(spark, state_root, base - compact_every, base))
             folded.write.mode("overwrite").parquet(f"{state_root}/base/upto={base}")
-        emitted, state = audit_batch(df, _state_rows(spark, state_root, base, batch_id), t.bookings)
+        emitted, state = audit_batch(df, state_rows(spark, state_root, base, batch_id), t.bookings)
         emitted.write.mode("overwrite").parquet(f"{out}/audit/batch_id={batch_id}")
         state.write.mode("overwrite").parquet(f"{state_root}/deltas/batch_id={batch_id}")
 

@@ -18,6 +18,8 @@ CASES = [
     (CH.bookings_as_of, S.BOOKINGS_AS_OF_SQL, None),
     (CH.password_audit, S.PASSWORD_AUDIT_SQL, None),
     (CH.booking_history, S.BOOKING_HISTORY_SQL, None),
+    (CH.strict_booking_writes, S.STRICT_BOOKING_WRITES_SQL, ["write_hour", "changes", "violations", "applied", "code"]),
+    (CH.audit_log_append, S.AUDIT_LOG_APPEND_SQL, None),
     (CH.staff_apply_changes, S.STAFF_APPLY_CHANGES_SQL, None),
 ]
 
@@ -216,3 +218,15 @@ def test_hot_value_spans_partitions_in_totals_and_group_minimum(spark):
         from innkeep.operators import ordering
         spread = ordering._tagged(df, ordering.spread_ties(df, ["k"])).where("k = 7")
         assert spread.select("_pid").distinct().count() > 2
+
+
+def test_aborted_writes_leave_nothing_in_the_next_state(spark, odd, tmp_path):
+    writes = CH.strict_booking_writes(spark, odd, f"{tmp_path}/out")
+    assert {r.applied for r in writes.collect()} == {True, False}
+    assert_same(spark.read.parquet(f"{tmp_path}/out/bookings"), odd, S.STRICT_BOOKING_STATE_SQL)
+
+
+def test_finished_audit_runs_add_nothing(spark, odd, tmp_path):
+    path = f"{tmp_path}/log"
+    first = CH.audit_log_append(spark, odd, path).collect()
+    assert sorted(CH.audit_log_append(spark, odd, path).collect()) == sorted(first)

@@ -1,10 +1,14 @@
 import collections
+import decimal
+import os
 
 import pytest
 
 from innkeep.plans import loads as L
+from innkeep.plans.reports import revenue_by_month
 from innkeep.sources import delimited as D
 from tests import plain_parser as P
+from tests.oracle import duck
 
 LAYOUTS = {
     "bookings": (D.BOOKING_FILES, {}),
@@ -152,3 +156,39 @@ def test_booking_date_rule_on_write_brute_force(spark, odd):
            for r in L.booking_date_rule_on_write(spark, odd).collect()}
     assert got == want
     assert any(not v[2] for v in want.values()) and any(v[2] for v in want.values())
+
+
+@pytest.mark.parametrize("append,key,written", [
+    (L.insert_ignore_items, "item_id", True), (L.assign_booking_ids, "booking_id", False), (L.validate_item_batch, "item_id", True)])
+def test_appending_twice_leaves_no_id_twice(spark, odd, tmp_path, append, key, written):
+    path = f"{tmp_path}/target"
+    append(spark, odd, out=path)
+    once = spark.read.parquet(path).count()
+    append(spark, odd, out=path)
+    twice = spark.read.parquet(path)
+    assert twice.count() == twice.select(key).distinct().count() == (once if written else 2 * once)
+
+
+def test_refresh_equals_its_steps_one_by_one(spark, odd, tmp_path):
+    folder, out = str(tmp_path / "stepwise"), str(tmp_path / "out")
+    con = duck(odd)
+    last = """(SELECT * FROM booking_changes QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY change_seq DESC) = 1)"""
+    steps = {
+        "bookings": f"""SELECT DISTINCT * FROM bookings WHERE booking_id NOT IN (SELECT booking_id FROM {last})
+                        UNION ALL SELECT booking_id, guest_id, arrival, departure, country_id FROM {last} WHERE op <> 'D'""",
+        "booking_items": f"""SELECT * FROM booking_items WHERE booking_id IS NULL
+                             OR booking_id NOT IN (SELECT booking_id FROM {last} WHERE op = 'D')"""}
+    os.makedirs(folder)
+    for name in ("guests", "countries", "services", "staff", "import_lines"):
+        steps[name] = f"SELECT * FROM {name}"
+    for name, sql in steps.items():
+        con.execute(f"COPY ({sql}) TO '{folder}/{name}.parquet' (FORMAT parquet)")
+    L.booking_import(spark, folder, f"{folder}/imported")
+    for name in ("bookings", "booking_items"):
+        spark.read.parquet(f"{folder}/imported/{name}").write.parquet(f"{folder}/after/{name}.parquet")
+    before, after = ({r.month: (r.bookings, r.net) for r in revenue_by_month(spark, f).collect()} for f in (odd, f"{folder}/after"))
+    got = {r.month: ((r.bookings_before, r.net_before), (r.bookings_after, r.net_after))
+           for r in L.hostel_refresh(spark, odd, out).collect()}
+    none = (0, decimal.Decimal("0.00"))
+    assert got == {m: (before.get(m, none), after.get(m, none)) for m in {*before, *after}}
+    assert before != after

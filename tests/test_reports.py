@@ -32,6 +32,7 @@ CASES = [
     (R.revenue_by_staff, Q.REVENUE_BY_STAFF_SQL, ["staff_id", "username", "item_count", "net"]),
     (R.guest_stay_history, Q.GUEST_STAY_HISTORY_SQL,
      ["guest_id", "stays", "nights", "first_arrival", "last_departure", "net"]),
+    (R.reports_by_sql, Q.REPORTS_BY_SQL_SQL, ["report", "row_count", "net"]),
     (R.front_desk_day_list, Q.FRONT_DESK_DAY_LIST_SQL, ["movement", "at", "booking_id", "guest", "country", "nights"]),
 ]
 
@@ -54,3 +55,11 @@ def test_add_days_keeps_the_time(spark):
     assert got == [dt.datetime(2026, 3, 1, 23, 30, 5), None]
     back = df.select(add_days(F.col("ts"), -29).alias("x")).first().x
     assert back == dt.datetime(2026, 1, 30, 23, 30, 5)
+
+
+def test_report_functions_take_arguments_from_sql(spark, odd):
+    R.publish_reports(spark, odd)
+    got = spark.sql("SELECT * FROM monthly_report(2026, 6)")
+    assert_same(got, odd, Q.MONTHLY_REPORT_SQL, REV)
+    assert_same(spark.sql("SELECT booking_id, booking_net(booking_id) AS net FROM booking_net"), odd, Q.BOOKING_NET_SQL)
+    assert str(spark.sql("SELECT booking_net(-1)").first()[0]) == "0.00"

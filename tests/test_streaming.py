@@ -8,7 +8,9 @@ from innkeep.plans.access import access_audit
 from innkeep.streaming.access import access_audit_stream
 from innkeep.streaming.bookings import (booking_change_stream_audit, booking_change_stream_validate,
                                         snapshot_state, validate_changes)
-from tests.oracle import rows_of
+from innkeep.plans.changes_sql import ARRIVALS_BY_DAY_SQL
+from innkeep.streaming.days import arrivals_by_day_stream
+from tests.oracle import assert_same, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -167,3 +169,13 @@ def test_audit_stream_compacts_state_across_many_batches(spark, odd, tmp_path):
     assert {(r.change_seq, r.booking_id, r.op) for r in got} == _brute_force_audit(spark, odd)
     bases = spark.read.parquet(f"{out}/state/base").select("upto").distinct().collect()
     assert sorted(r.upto for r in bases) == [2, 4, 6]
+
+
+def test_daily_figures_follow_changes_over_restarts(spark, odd, split_folder, tmp_path):
+    root, parts, _ = split_folder
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.read.parquet(f"{root}/bookings.parquet").write.parquet(f"{folder}/bookings.parquet")
+    for part in [*parts[:2], *parts]:  # half of the changes arrive twice
+        part.coalesce(2).write.mode("append").parquet(f"{folder}/booking_changes.parquet")
+        arrivals_by_day_stream(spark, folder, out, files_per_batch=1, compact_every=3)
+    assert_same(arrivals_by_day_stream(spark, folder, out), odd, ARRIVALS_BY_DAY_SQL, ["day", "arrivals", "departures"])
