@@ -38,7 +38,9 @@ def _accent_table() -> tuple[str, str]:
 _ACCENTED, _BASE = _accent_table()
 
 # German phone-book spellings: umlauts and sharp s written out.
-PHONEBOOK_REPLACEMENTS = [("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss")]
+# The umlauts come as one character or with a combining mark.
+PHONEBOOK_REPLACEMENTS = [("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss"),
+                          ("a\u0308", "ae"), ("o\u0308", "oe"), ("u\u0308", "ue")]
 
 
 def _col(c) -> Column:

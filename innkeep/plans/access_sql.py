@@ -48,3 +48,13 @@ WITH pairs AS (
 SELECT request_id, account_name, client_host, requested_at, max(last.changed_at) AS last_change_at FROM pairs
 GROUP BY ALL HAVING NOT bool_or(coalesce(CASE WHEN last IS NULL THEN start ELSE last.active END = 1, false))
 """
+
+COLLATION_CHANGE_IMPACT_SQL = """
+WITH names AS (SELECT last_name, count(DISTINCT guest_id) AS guests, rtrim(strip_accents(lower(last_name))) AS old,
+                      rtrim(strip_accents(replace(replace(replace(replace(nfc_normalize(lower(last_name)),
+                            'ä', 'ae'), 'ö', 'oe'), 'ü', 'ue'), 'ß', 'ss'))) AS new
+               FROM guests WHERE last_name IS NOT NULL GROUP BY last_name)
+SELECT a.last_name, count(*) FILTER (WHERE a.new = b.new AND a.old <> b.old) AS gained,
+       count(*) FILTER (WHERE a.old = b.old AND a.new <> b.new) AS lost, any_value(a.guests) AS guests
+FROM names a JOIN names b ON a.old = b.old OR a.new = b.new GROUP BY a.last_name HAVING gained > 0 OR lost > 0
+"""

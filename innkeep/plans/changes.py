@@ -163,6 +163,30 @@ def strict_booking_writes(spark: SparkSession, folder: str, out: str | None = No
     return writes
 
 
+def undo_mistaken_deletes(spark: SparkSession, folder: str,
+                          start: _dt.datetime = _dt.datetime(2026, 9, 1, tzinfo=_dt.timezone.utc),
+                          end: _dt.datetime = _dt.datetime(2026, 10, 1, tzinfo=_dt.timezone.utc),
+                          out: str | None = None) -> DataFrame:
+    """Take back all deletes of bookings from ``start`` up to ``end``, and keep all other work.
+
+    The change log is replayed without these deletes.  Items return with their booking,
+    unless another delete had removed them.  Writes the recovered bookings and booking_items to
+    ``out`` and returns the bookings that would still be gone, with their number of items.
+    """
+    t = Tables(spark, folder)
+    out = out or new_output_dir(spark, "undone-deletes")
+    log = t.booking_changes.distinct()
+    mistaken = (F.col("op") == "D") & (F.col("changed_at") >= F.lit(start)) & (F.col("changed_at") < F.lit(end))
+    state = publish(apply_changes(t.distinct("bookings"), log.where(~mistaken)), "bookings", f"{out}/bookings")
+    rightly = log.where((F.col("op") == "D") & ~mistaken).select("booking_id").distinct()
+    items = publish(CH.cascade_delete(t.distinct("booking_items"), "booking_id", rightly, "booking_id"),
+                    "booking-items", f"{out}/booking_items")
+    last = log.groupBy("booking_id").agg(F.max_by(mistaken, "change_seq").alias("_undone")).where("_undone")
+    recovered = state.join(last, "booking_id", "left_semi")
+    counts = items.groupBy("booking_id").agg(F.count("*").alias("items"))
+    return recovered.join(counts, "booking_id", "left").select(*state.columns, F.coalesce("items", F.lit(0)).alias("items"))
+
+
 def booking_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every version of every booking, and from which change to which it held.
 

@@ -130,3 +130,14 @@ SELECT day, count(DISTINCT booking_id) FILTER (WHERE side = 'a') AS arrivals,
        count(DISTINCT booking_id) FILTER (WHERE side = 'd') AS departures
 FROM moves WHERE day IS NOT NULL GROUP BY day
 """
+
+UNDO_MISTAKEN_DELETES_SQL = """
+WITH log AS (SELECT DISTINCT *, op = 'D' AND changed_at >= '2026-09-01 00:00:00+00' AND changed_at < '2026-10-01 00:00:00+00' AS mistaken
+             FROM booking_changes),
+last AS (SELECT * FROM log WHERE NOT mistaken QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY change_seq DESC) = 1),
+state AS (SELECT DISTINCT * FROM bookings WHERE booking_id NOT IN (SELECT booking_id FROM last)
+          UNION ALL SELECT booking_id, guest_id, arrival, departure, country_id FROM last WHERE op <> 'D')
+SELECT s.*, CASE WHEN s.booking_id IN (SELECT booking_id FROM log WHERE op = 'D' AND NOT mistaken) THEN 0
+            ELSE (SELECT count(*) FROM (SELECT DISTINCT * FROM booking_items) i WHERE i.booking_id = s.booking_id) END AS items
+FROM state s WHERE s.booking_id IN (SELECT booking_id FROM log GROUP BY 1 HAVING arg_max(mistaken, change_seq))
+"""

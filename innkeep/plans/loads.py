@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.functions.money import MONEY
+from innkeep.functions.money import MONEY, money, net_x100
 from innkeep.operators import changes as CH
 from innkeep.operators import constraints as C
 from innkeep.operators import quality as Q
@@ -285,3 +285,29 @@ def hostel_refresh(spark: SparkSession, folder: str, out: str | None = None) ->
     return sides[0].unionByName(sides[1]).groupBy("month").agg(
         *(F.sum(c).cast("bigint" if c.startswith("b") else MONEY).alias(c)
           for c in ("bookings_before", "net_before", "bookings_after", "net_after")))
+
+
+def revenue_corrections(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What delivered items with known ids correct in each month and revenue account.
+
+    The last line of each id counts, and replaces all stored rows of that id.  An item belongs to
+    the month in which it was recorded and to its account, so either may change too.
+    Returns the groups whose revenue changes, before and after, rounded once.  Lines that don't parse are
+    written to ``out``; the stored items stay as they are.
+    """
+    t = Tables(spark, folder)
+    lines = parse_lines(t.import_lines, ITEM_FILES)
+    write_table(lines.quarantine, (out or new_output_dir(spark, "revenue-corrections")) + "/quarantine")
+    stored = t.distinct("booking_items")
+    delivered = CH.first_per_key_by(lines.rows, "item_id", ["file_name", "line_no"], last=True).select(*ITEM_COLUMNS)
+    delivered = publish(delivered.join(stored.select("item_id"), "item_id", "left_semi"), "known-items")
+    net = F.coalesce(net_x100(), F.lit(0))
+    sides = [stored.select("*", net.alias("_before"), F.lit(0).alias("_after")),
+             stored.join(delivered, "item_id", "left_anti").select("*", F.lit(0).alias("_before"), net.alias("_after")),
+             delivered.select("*", F.lit(0).alias("_before"), net.alias("_after"))]
+    groups = sides[0].unionByName(sides[1]).unionByName(sides[2]).groupBy(
+        F.date_format("recorded_at", "yyyy-MM").alias("month"), "account").agg(
+        F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    return groups.where("_before != _after").select(
+        "month", "account", money(F.col("_before")).alias("net_before"), money(F.col("_after")).alias("net_after"),
+        money(F.col("_after") - F.col("_before")).alias("correction"))

@@ -3,14 +3,16 @@ deduplication, password hygiene, range and format checks, and profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from innkeep.functions.dates import utc_month
 from innkeep.functions.text import ci_key
 from innkeep.operators import quality as Q
 from innkeep.operators.constraints import email_shape
 from innkeep.operators.ordering import running_by_key
-from innkeep.sources.store import publish, stored_bytes
+from innkeep.session import new_output_dir
+from innkeep.sources.store import publish, stored_bytes, write_table
 from innkeep.sources.tables import ALL_TABLES, SPECS, Tables, table_path
 
 ADDRESS_KEY = ["street", "house_number", "postcode", "city", "state"]
@@ -240,3 +242,34 @@ def overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
                          "overlaps_until", how="max", inclusive=False)
     return run.where(F.col("arrival") < F.col("overlaps_until")).select(
         "booking_id", "guest_id", "arrival", "departure", "overlaps_until")
+
+
+# Up to 2^14 distinct values are counted exactly; beyond that, estimates are off by about 0.8 %.
+SKETCH_SIZE = 14
+
+
+def add_key_statistics(rows: DataFrame, delivery: Column, path: str) -> None:
+    """Append a theta sketch of the distinct values of each booking id column, per delivery, to the statistics at ``path``."""
+    names = ID_COLUMNS["bookings"]
+    sketches = rows.groupBy(delivery.alias("delivery")).agg(*(F.theta_sketch_agg(F.col(c).cast("bigint"), SKETCH_SIZE).alias(c) for c in names))
+    write_table(sketches.unpivot("delivery", names, "column_name", "sketch"), path, mode="append")
+
+
+def key_statistics(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct values of each column, per delivery and together with all
+    earlier ones, from the stored sketches alone.  A delivery added twice counts once."""
+    merged = spark.read.parquet(path).groupBy("delivery", "column_name").agg(F.theta_union_agg("sketch", SKETCH_SIZE).alias("sketch"))
+    # The table has a row per delivery and column.
+    upto = Window.partitionBy("column_name").orderBy(F.col("delivery") != "snapshot", "delivery").rowsBetween(Window.unboundedPreceding, 0)
+    return merged.select("delivery", "column_name", F.theta_sketch_estimate("sketch").cast("double").alias("estimate"),
+                         F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_SIZE).over(upto)).cast("double").alias("total_estimate"))
+
+
+def key_statistics_by_delivery(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Keep the key statistics of bookings current: the stored table is the first
+    delivery, each month of the change log a later one.  Every delivery is read once."""
+    t = Tables(spark, folder)
+    out = out or new_output_dir(spark, "key-statistics")
+    add_key_statistics(t.bookings, F.lit("snapshot"), out)
+    add_key_statistics(t.booking_changes, utc_month("changed_at"), out)
+    return key_statistics(spark, out)

@@ -148,3 +148,13 @@ r AS (SELECT *, max(departure) OVER (PARTITION BY guest_id ORDER BY arrival, boo
       FROM s)
 SELECT booking_id, guest_id, arrival, departure, overlaps_until FROM r WHERE arrival < overlaps_until
 """
+
+HOUSEHOLD_MAILING_SQL = """
+SELECT street, house_number, postcode, city, state, count(DISTINCT person_id) AS persons, list_sort(list(DISTINCT person_id)) AS person_ids
+FROM persons JOIN addresses USING (address_id) GROUP BY ALL
+"""
+
+BOOKINGS_BY_GUEST_LOOKUP_SQL = """
+SELECT * FROM bookings WHERE guest_id IN (
+  SELECT guest_id FROM bookings WHERE guest_id IS NOT NULL GROUP BY 1 ORDER BY count(DISTINCT booking_id) DESC, guest_id LIMIT 10)
+"""

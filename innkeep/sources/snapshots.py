@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,36 @@ def clustered_write(df: DataFrame, path: str, key: str, files: int | None = None
     return path
 
 
+def write_lookup(path: str, spark: SparkSession, key: str) -> None:
+    """Write which files of the table at ``path``/rows hold each value of ``key``, sorted by it, to ``path``/files."""
+    rows = spark.read.parquet(f"{path}/rows").where(F.col(key).isNotNull())
+    clustered_write(rows.select(key, F.col("_metadata.file_name").alias("file")).distinct(), f"{path}/files", key)
+
+
+def files_with(spark: SparkSession, path: str, key: str, values: list) -> list[str]:
+    """The files that hold one of the values.  There are at most as many as the table has."""
+    found = spark.read.parquet(f"{path}/files").where(F.col(key).isin(values)).select("file").distinct().collect()
+    return sorted(f"{path}/rows/{row.file}" for row in found)
+
+
+def look_up(spark: SparkSession, path: str, key: str, values: list) -> DataFrame:
+    """All rows with one of the values, read from the files that have any."""
+    values = [v for v in values if v is not None]
+    files = files_with(spark, path, key, values)
+    rows = spark.read.parquet(*files) if files else spark.read.parquet(f"{path}/rows").limit(0)
+    return rows.where(F.col(key).isin(values))
+
+
+def bucketed_write(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` in buckets by ``key``.  Tables with equally many buckets are joined
+    by this key where they lie."""
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay; only the catalog forgets them
+    return table
+
+
 def partitioned_write(df: DataFrame, path: str, column: str, sort_by: str | None = None) -> str:
     """Write ``df`` into one folder per value of ``column`` (partition
     pruning skips whole folders), each sorted by ``sort_by``.
