@@ -62,11 +62,13 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, key: str = "do
     chances = rates.where("rate > 0").select("name", cdf_of(F.col("rate").cast("double")).alias("cdf"))
     drawn = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / F.lit(float(1 << 53))
     rows = docs.select(F.struct("*").alias("doc"), F.col(source).alias("own"), F.col(key).alias("key"),
-                       drawn.alias("drawn"))
+                       drawn.alias("drawn"),
+                       # Documents without an id are shuffled by where they stand.
+                       F.when(F.col(key).isNull(), F.monotonically_increasing_id()).alias("row"))
     number = F.size(F.filter("cdf", lambda chance: chance <= F.col("drawn")))
     copies = (rows.join(chances, F.col("own").eqNullSafe(F.col("name"))).withColumn("number", number)
               .where("number > 0").withColumn("copy_no", F.explode(F.sequence(F.lit(1), "number")))
-              .withColumn("place", F.xxhash64("key", "copy_no", F.lit(seed + 1))))
+              .withColumn("place", F.xxhash64("key", "row", "copy_no", F.lit(seed + 1))))
     return copies.repartition("place").sortWithinPartitions("place").select(
         *(F.col("doc").getField(c).alias(c) for c in docs.columns if c != "copy_no"), "copy_no")
 

@@ -34,6 +34,7 @@ COVER = np.cumsum([0, 1, 1, 3, 5, 5, 11, 11, 11, 11, 11, 6, 6, 6, 1, 1])
 PERIOD = 181
 SHORT = LENGTH - PERIOD + 1
 BATCH_BYTES = 1_000_000
+BUCKET_BYTES = 64_000_000
 RANGE_BYTES = 32_000_000
 REPEATED, FIRST = 1, 2
 
@@ -125,8 +126,10 @@ class Batch:
         return spans, kept
 
 
-def batch_texts(docs: DataFrame) -> DataFrame:
-    """Hold ids and texts in a bucketed table with a row per batch of about a megabyte."""
+def batch_texts(docs: DataFrame, total: int) -> DataFrame:
+    """Hold ids and texts in a bucketed table with a row per batch of about a megabyte.
+
+    A bucket is read by one task, so ``total``, the bytes of all texts, decides how many there are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, size, number = [], [], 0, TaskContext.get().partitionId() << 32
 
@@ -148,8 +151,9 @@ def batch_texts(docs: DataFrame) -> DataFrame:
             yield made()
 
     spark, name = docs.sparkSession, f"text_batches_{uuid.uuid4().hex}"
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
     (docs.mapInArrow(run, "batch long, size long, ids array<long>, sizes array<long>, data binary")
-     .write.option("parquet.enable.dictionary", "false").bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch")
+     .write.option("parquet.enable.dictionary", "false").bucketBy(buckets, "batch")
      .option("path", new_output_dir(spark, "text-batches")).saveAsTable(name))
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # the files stay; only the catalog forgets them
@@ -210,9 +214,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     run, in bytes) and kept, the remaining bytes.  A null text counts as empty;
     strings never reach over the end of a text.  Of repeated strings no copy stays.
     """
-    texts = batch_texts(docs.select(F.col(key).cast("long").alias("id"),
-                                    F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text")))
-    bits = int(texts.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES
+    rows = docs.select(F.col(key).cast("long").alias("id"),
+                       F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"))
+    total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    texts = batch_texts(rows, total)
+    bits = total // RANGE_BYTES
     for step in range(3):
         answers = ask(texts, bits.bit_length(), step)
         texts = texts.join(answers.hint("shuffle_hash"), "batch", "left")

@@ -154,6 +154,27 @@ def test_repeated_strings_are_removed(docs, none):
     assert substrings.remove_repeats(none).count() == 0
 
 
+def test_planted_passages_are_removed_from_all_their_documents(spark, tmp_path):
+    shared, rows = prose(40, 90), {}
+    assert len(shared) >= 400
+    for i in range(6):
+        rows[i] = prose(50 + i, 60) + (" " + shared + " " if i < 3 else "") + prose(60 + i, 60)
+    spark.createDataFrame([*rows.items()], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in substrings.documents_without_repeats(spark, str(tmp_path)).collect()}
+    for i, text in rows.items():
+        kept = text.replace(" " + shared + " ", "")
+        assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(text), len(text) - len(kept), int(i < 3))
+        assert got[i].kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
+
+
+def test_a_node_with_many_links_is_dealt_to_parts(spark):
+    rows = spark.range(1, 5000).select(F.lit(0).cast("long").alias("node"), F.col("id").alias("other"))
+    sizes = rows.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    placed = components.with_group(rows, sizes, 5000)
+    assert placed.agg(F.count("*"), F.min("least"), F.max("least")).first() == (4999, 1, 1)
+    assert components.components(rows).where("component = 0").count() == 4999
+
+
 def test_cover_has_every_distance():
     assert {int(b - a) % substrings.PERIOD for a in substrings.COVER for b in substrings.COVER} == {*range(substrings.PERIOD)}
 
