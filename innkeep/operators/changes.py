@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.operators.ordering import running_by_key, running_sum_by_key, with_position
+from innkeep.sources.store import publish
 
 
 def with_defaults(rows: DataFrame, schema_columns: Sequence[tuple[str, str]], defaults: dict) -> DataFrame:
@@ -108,14 +109,18 @@ def deleted_keys(table: DataFrame, predicate: Column, key: str) -> DataFrame:
 
 
 def cascade_delete(child: DataFrame, fk: str, keys: DataFrame, key: str) -> DataFrame:
-    """Child rows whose reference is a deleted key are removed too."""
-    k = keys.select(F.col(key).alias("_dk"))
+    """Child rows whose reference is a deleted key are removed too.
+
+    The keys are written as a table first, so that Spark can split the rows of
+    one that many children share."""
+    k = publish(keys.select(F.col(key).alias("_dk")), "deleted-keys")
     return child.join(k, child[fk] == k["_dk"], "left_anti")
 
 
 def cascade_set_null(child: DataFrame, fk: str, keys: DataFrame, key: str) -> DataFrame:
-    """Child references to deleted keys become NULL; all else stays."""
-    k = keys.select(F.col(key).alias("_dk")).withColumn("_hit", F.lit(True))
+    """Child references to deleted keys become NULL; all else stays.  The keys are
+    written first, as in ``cascade_delete``."""
+    k = publish(keys.select(F.col(key).alias("_dk")), "deleted-keys").withColumn("_hit", F.lit(True))
     j = child.join(k, child[fk] == k["_dk"], "left")
     return j.select(*[F.when(F.col("_hit"), F.lit(None).cast(child.schema[c].dataType)).otherwise(F.col(c)).alias(c)
                       if c == fk else F.col(c) for c in child.columns])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.operators.ordering import with_group_min
+from innkeep.sources.store import publish
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str,
@@ -38,13 +39,15 @@ def null_dangling(child: DataFrame, refs: Sequence[tuple[str, DataFrame, str]])
 
     ``refs`` lists ``(fk, parent, pk)``.  Each parent contributes its
     distinct keys with a marker; a left join keeps every child row exactly
-    once, repeats included.
+    once, repeats included.  The keys are written as a table first: Spark
+    then knows whether they are few enough to broadcast, and can otherwise split the rows
+    of a key that many children share.
     """
     out = child
     cols = child.columns
     for n, (fk, parent, pk) in enumerate(refs):
         mark = f"_hit{n}"
-        keys = parent.select(F.col(pk).alias(f"_k{n}")).where(F.col(f"_k{n}").isNotNull()).distinct() \
+        keys = publish(parent.select(F.col(pk).alias(f"_k{n}")).where(F.col(f"_k{n}").isNotNull()).distinct(), "keys") \
             .withColumn(mark, F.lit(True))
         out = out.join(keys, out[fk] == keys[f"_k{n}"], "left")
         out = out.withColumn(fk, F.when(F.col(mark), F.col(fk)).otherwise(F.lit(None).cast(child.schema[fk].dataType)))
@@ -82,8 +85,9 @@ def remap_map(df: DataFrame, natural_key: Sequence[str], id_col: str) -> DataFra
 
 
 def remap_refs(child: DataFrame, fk: str, mapping: DataFrame) -> DataFrame:
-    """Point ``child.fk`` at the surviving id; other values stay."""
-    cols = child.columns
+    """Point ``child.fk`` at the surviving id; other values stay.  The mapping is
+    written first, as in ``null_dangling``."""
+    cols, mapping = child.columns, publish(mapping, "key-map")
     j = child.join(mapping, child[fk] == mapping["_old"], "left")
     return j.withColumn(fk, F.coalesce(F.col("_new"), F.col(fk))).select(*cols)
 

@@ -137,12 +137,14 @@ def upsert_bookings(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def item_rules(batch: DataFrame, t: Tables) -> DataFrame:
-    """``batch`` with ``failed_rules`` (sorted names) and ``accepted``."""
+    """``batch`` with ``failed_rules`` (sorted names) and ``accepted``.
+
+    The keys of the parents are written as tables first, so that Spark can split the rows of
+    a booking, login or service that many items name."""
     first = batch.groupBy("item_id").agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
     stored = t.booking_items.select("item_id").distinct().withColumn("_stored", F.lit(True))
-    bk = t.bookings.select(F.col("booking_id").alias("_bk")).distinct()
-    st = t.staff.select(F.col("staff_id").alias("_st")).distinct()
-    sv = t.services.select(F.col("service_id").alias("_sv")).distinct()
+    bk, st, sv = (publish(parent.select(F.col(key).alias(name)).distinct(), "keys") for parent, key, name in (
+        (t.bookings, "booking_id", "_bk"), (t.staff, "staff_id", "_st"), (t.services, "service_id", "_sv")))
     j = (batch.join(first, "item_id", "left").join(stored, "item_id", "left")
          .join(bk, batch["booking_id"] == bk["_bk"], "left")
          .join(st, batch["staff_id"] == st["_st"], "left")

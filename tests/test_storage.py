@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from innkeep.plans import storage as S
 from innkeep.plans.reports import booking_revenue
+from innkeep.sources import snapshots as SN
 from tests.oracle import rows_of
 
 
@@ -77,6 +78,18 @@ def test_layouts_keep_rows(spark, odd):
     assert rows_of(S.compact_items(spark, odd)) == rows_of(items)
 
 
+def test_clustered_layout(spark, sf, tmp_path):
+    S.clustered_bookings(spark, sf, f"{tmp_path}/b")
+    many = SN.clustered_write(spark.read.parquet(f"{tmp_path}/b/by_id"), f"{tmp_path}/many", "booking_id", 6)
+    ranges = sorted((r.low, r.high) for r in spark.read.parquet(many).groupBy("_metadata.file_name").agg(
+        F.min("booking_id").alias("low"), F.max("booking_id").alias("high")).collect())
+    assert len(ranges) == 6 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    months = spark.read.parquet(f"{tmp_path}/b/by_month").where("arrival is not null")
+    assert months.where("arrival_month != date_format(arrival, 'yyyy-MM')").count() == 0
+    assert months.where("arrival_month = '2026-06'").select("_metadata.file_path").distinct().count() < months.select(
+        "_metadata.file_path").distinct().count()
+
+
 def test_compaction_packs_files(spark, tmp_path):
     from innkeep.sources import snapshots, store
     source, target = str(tmp_path / "many"), str(tmp_path / "few")
