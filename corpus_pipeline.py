@@ -20,7 +20,7 @@ from innkeep.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents whose language can't be told, among them those without a letter."""
     return without_rejected(docs, learn_languages(docs))
 
 

@@ -99,7 +99,9 @@ def identify(docs: DataFrame, languages: LanguageDictionaries, min_lead: float =
 
 def without_rejected(docs: DataFrame, languages: LanguageDictionaries, min_lead: float = 0.5,
                      text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose language ``identify`` wouldn't reject."""
+    """The rows of ``docs`` whose language ``identify`` wouldn't reject.
+
+    Null and empty texts and those without a letter have no language, so they go too."""
     place = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

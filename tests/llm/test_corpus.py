@@ -130,11 +130,22 @@ def test_repetition_counts(docs, none):
         windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
         repeated = {j for i in range(len(words) - 7) if windows[tuple(words[i:i + 8])] > 1 for j in range(i, i + 8)}
         assert (row.n_words, row.n_repeat_words) == (len(words), len(repeated))
+        assert row.word_chars == sum(len(w.decode()) for w in words)
     assert repetition.repetition(none).count() == 0
     kept = {r.doc_id: r.kept for r in repetition.repetition_verdicts(docs).collect()}
     assert kept[5] and kept[8] and not kept[10] and not kept[11] and not kept[1]
 
 
+@pytest.mark.parametrize("text,chars,symbols,lines", [
+    ("a\nb\na\n\n\n \na", 4, 0, 2),
+    ("a\na \n a\ra\n", 4, 0, 0),
+    ("#*$%&|<> x#\xa0é漢", 13, 9, 0),
+    (" \t\v\f\r\n", 0, 0, 0),
+])
+def test_characters_symbols_and_repeated_lines(text, chars, symbols, lines):
+    assert repetition.text_counts(text) == (chars, symbols, lines)
+
+
 def test_longest_repeat_matches_brute_force():
     for seed in range(30):
         data = np.random.default_rng(seed).integers(0, 2 + seed % 4, 40)
