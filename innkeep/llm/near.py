@@ -3,7 +3,9 @@
 MinHash bands find the candidates: each text has a label in each band, made of
 several least hashes of its shingles, and similar texts share some labels.  A
 label has as many hashes as still let the wanted share of the similar pairs meet.
-Texts that meet are then compared exactly, shingle by shingle.
+Texts that meet are then compared exactly, shingle by shingle: all that are connected
+by labels at once while they are few, else those of each label, so that a long
+chain of texts that only meet in turn isn't compared in full.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,11 +106,28 @@ def label_texts(docs: DataFrame, length: int) -> DataFrame:
         run, "id long, digest binary, labels array<long>")
 
 
-def links_within(texts: list[str], copies: np.ndarray, sides: np.ndarray, threshold: float,
-                 hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def in_common(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many values each two of ``n`` owners share; values are sorted, and no owner has one twice."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    value = np.cumsum(new) - 1
+    shared = np.bincount(value)[value] > 1
+    column, owner = np.unique(value[shared], return_inverse=True)[1], owner[shared]
+    common = np.zeros((n, n), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((n, column[b - 1] - start + 1), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        common += has @ has.T
+    return common
+
+
+def links_within(texts: list[str], copies: np.ndarray, sides: np.ndarray, earlier: pa.ListArray,
+                 threshold: float, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the first text that it is connected with and the number of rows similar to it.
 
-    With sides other than 0, only pairs across them are compared."""
+    With sides other than 0, only pairs across them count.  Pairs that have one of their
+    ``earlier`` sets in common don't count, since they are compared there."""
     made, numbers = shingles(texts, hashes)
     owner = np.repeat(np.arange(len(texts)), numbers)
     order = np.lexsort((owner, made))
@@ -116,19 +136,15 @@ def links_within(texts: list[str], copies: np.ndarray, sides: np.ndarray, thresh
     new[1:] = (made[1:] != made[:-1]) | (owner[1:] != owner[:-1])
     made, owner = made[new], owner[new]
     sizes = np.bincount(owner, minlength=len(texts)).astype(np.float32)
-    value = np.cumsum(np.concatenate([[True], made[1:] != made[:-1]])) - 1
-    value = value[np.bincount(value)[value] > 1], owner[np.bincount(value)[value] > 1]
-    column, owner = np.unique(value[0], return_inverse=True)[1], value[1]
-    common = np.zeros((len(texts), len(texts)), np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        a, b = np.searchsorted(column, [start, start + 4096])
-        has = np.zeros((len(texts), column[b - 1] - start + 1), np.float32)
-        has[owner[a:b], column[a:b] - start] = 1
-        common += has @ has.T
+    common = in_common(made, owner, len(texts))
     similar = common >= threshold * (sizes[:, None] + sizes - common) - 1e-3
     np.fill_diagonal(similar, False)
     if sides.any():
         similar &= sides[:, None] != sides
+    if len(earlier.flatten()):
+        sets, owner = earlier.flatten().to_numpy(), pc.list_parent_indices(earlier).to_numpy()
+        order = np.argsort(sets)
+        similar &= in_common(sets[order], owner[order], len(texts)) == 0
     roots = np.arange(len(texts))
     while True:
         least = np.minimum(roots, np.where(similar, roots, len(texts)).min(axis=1))
@@ -140,7 +156,7 @@ def links_within(texts: list[str], copies: np.ndarray, sides: np.ndarray, thresh
 def compare(rows: DataFrame, threshold: float) -> DataFrame:
     """Compare the texts of each pair of blocks: (node, root, n_similar) per text.
 
-    ``rows`` has task, side, node, copies and text, and holds the rows of a task together."""
+    ``rows`` has task, side, earlier, node, copies and text, and holds the rows of a task together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
 
@@ -148,7 +164,8 @@ def compare(rows: DataFrame, threshold: float) -> DataFrame:
             nodes, first = np.unique(rows["node"].to_numpy(), return_index=True)
             rows = rows.take(first)
             roots, similar = links_within(rows["text"].to_pylist(), rows["copies"].to_numpy(),
-                                          rows["side"].to_numpy(), threshold, hashes)
+                                          rows["side"].to_numpy(), pa.concat_arrays(rows["earlier"].chunks),
+                                          threshold, hashes)
             return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[roots]), pa.array(similar)],
                                               names=["node", "root", "n_similar"])
 
@@ -167,6 +184,32 @@ def compare(rows: DataFrame, threshold: float) -> DataFrame:
     return rows.mapInArrow(run, "node long, root long, n_similar long")
 
 
+def sets_to_compare(places: DataFrame, met: DataFrame) -> DataFrame:
+    """The sets of texts to compare, as (node, set, n, earlier) for each text of each set.
+
+    ``places`` has the labels of each node, ``met`` the component of each node that shares one.
+    A component is a set if it fits in a block, or if its labels would have more texts
+    sent to tasks, as with many copies of one text.  Else the texts of each label are a set, and
+    ``earlier`` has the node's sets that come before this one."""
+    def sent(n: str) -> Column:
+        return F.col(n) * F.ceil(F.col(n) / BLOCK)
+
+    sizes = met.groupBy("component").agg(F.count("*").alias("n"))
+    labelled = places.join(met.join(sizes.where(F.col("n") > BLOCK), "component").select("node", "component"), "node")
+    # Labels of the same texts are one set.
+    by_label = labelled.groupBy("label").agg(
+        F.min("component").alias("component"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes")).where(
+        "n > 1").select("label", "component", F.xxhash64("nodes", "n").alias("set"), "n")
+    long = (by_label.select("component", "set", "n").distinct().groupBy("component").agg(F.sum(sent("n")).alias("by_label"))
+            .join(sizes, "component").where(F.col("by_label") < sent("n")).select("component"))
+    own = (labelled.select("node", "label").join(by_label.join(long, "component"), "label")
+           .groupBy("node").agg(F.collect_set(F.struct("set", "n")).alias("sets")))
+    return (own.select("node", "sets.set", F.explode("sets").alias("one"))
+            .select("node", "one.set", "one.n", F.filter("set", lambda other: other < F.col("one.set")).alias("earlier"))
+            .unionByName(met.join(long, "component", "left_anti").join(sizes, "component").select(
+                "node", F.col("component").alias("set"), "n", F.array().cast("array<long>").alias("earlier"))))
+
+
 def text_digest(text: str = "text") -> Column:
     """The MD5 digest of a text; a null text counts as empty."""
     return F.unhex(F.md5(F.coalesce(F.col(text).cast("string"), F.lit(""))))
@@ -201,16 +244,16 @@ def similar_rows(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999,
     meeting = places.groupBy("label").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
     met = components(places.join(meeting, "label").select("node", "other"))
     met = met.unionByName(met.select(F.col("component").alias("node"), "component").distinct())
-    blocks = met.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    # Each block of texts that met is compared with itself and with every other one.
-    tasks = (met.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    # Each block of a set of texts is compared with itself and with every other one.
+    tasks = (sets_to_compare(places, met).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("node", F.xxhash64("component", F.least("own", "with"), F.greatest("own", "with")).alias("task"),
+             .select("node", "earlier", F.xxhash64("set", F.least("own", "with"), F.greatest("own", "with")).alias("task"),
                      F.when(F.col("own") == F.col("with"), 0).when(F.col("own") < F.col("with"), 1).otherwise(2).alias("side")))
     chosen = tasks.join(texts.select("id", "digest", "node", "copies"), "node")
     found = publish(compare(
         rows.select("id", digest, "text").join(chosen, ["id", "digest"]).repartition("task").sortWithinPartitions("task")
-        .select("task", "side", "node", "copies", "text"), threshold), "similar-texts")
+        .select("task", "side", "earlier", "node", "copies", "text"), threshold), "similar-texts")
 
     classes = components(found.select("node", F.col("root").alias("other")))
     links = found.groupBy("node").agg(F.sum("n_similar").alias("n_similar"))

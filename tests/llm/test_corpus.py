@@ -247,6 +247,32 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert near.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_chain_of_texts_is_compared_by_label(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 7)
+    words = " ".join(prose(k, 400) for k in range(5)).split()
+    rows = [(k, " ".join(words[20 * k:20 * k + 400])) for k in range(60)]  # similar to the next two on either side
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near.near_duplicates(docs).collect()}
+    assert got == {k: (0, min(k, 2) + min(59 - k, 2)) for k in range(60)}
+
+
+def test_sets_to_compare(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 10)
+    chain = [(k, label) for k in range(100) for label in (k, k + 1, 1000 + k, 1001 + k)]
+    copies = [(k, label) for k in range(200, 230) for label in range(2000, 2032)]
+    pair = [(300, 3000), (301, 3000), (301, 3001)]
+    places = spark.createDataFrame(chain + copies + pair, "node long, label long")
+    met = spark.createDataFrame([(k, k // 100 * 100 if k < 200 else 200 if k < 300 else 300)
+                                 for k in [*range(100), *range(200, 230), 300, 301]], "node long, component long")
+    found = near.sets_to_compare(places, met).collect()
+    sets = {}
+    for r in found:
+        sets.setdefault(r.set, []).append(r.node)
+        assert r.n == (2 if r.node < 100 or r.node >= 300 else 30)
+    assert sorted(map(sorted, sets.values())) == [*([k, k + 1] for k in range(99)), [*range(200, 230)], [300, 301]]
+    assert sum(len(r.earlier) for r in found) == 98  # each inner text of the chain is in two sets
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 200).select(F.col("id").alias("node"), (F.col("id") - 1).alias("other"))
     assert {(r.node, r.component) for r in components.components(links).collect()} == {(i, 0) for i in range(1, 200)}
