@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm.components import components
+from innkeep.llm.components import components, with_group
 from innkeep.llm.exact import keep_chosen
 from innkeep.llm.repetition import in_portions
 from innkeep.sources.store import publish
@@ -184,30 +184,30 @@ def compare(rows: DataFrame, threshold: float) -> DataFrame:
     return rows.mapInArrow(run, "node long, root long, n_similar long")
 
 
-def sets_to_compare(places: DataFrame, met: DataFrame) -> DataFrame:
+def sets_to_compare(meeting: DataFrame, met: DataFrame) -> DataFrame:
     """The sets of texts to compare, as (node, set, n, earlier) for each text of each set.
 
-    ``places`` has the labels of each node, ``met`` the component of each node that shares one.
-    A component is a set if it fits in a block, or if its labels would have more texts
-    sent to tasks, as with many copies of one text.  Else the texts of each label are a set, and
-    ``earlier`` has the node's sets that come before this one."""
+    ``meeting`` has the sets of ``n`` texts that share a label, as (node, other, set, n) with one
+    ``other`` for all texts of a set; ``met`` has the component of each of these nodes.  A
+    component is compared as one set if it fits in a block, or if its labels would have more
+    texts sent to tasks, as with many copies of one text.  Else the texts of each label are
+    a set, and ``earlier`` has the node's sets that come before this one."""
     def sent(n: str) -> Column:
         return F.col(n) * F.ceil(F.col(n) / BLOCK)
 
-    sizes = met.groupBy("component").agg(F.count("*").alias("n"))
-    labelled = places.join(met.join(sizes.where(F.col("n") > BLOCK), "component").select("node", "component"), "node")
-    # Labels of the same texts are one set.
-    by_label = labelled.groupBy("label").agg(
-        F.min("component").alias("component"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes")).where(
-        "n > 1").select("label", "component", F.xxhash64("nodes", "n").alias("set"), "n")
-    long = (by_label.select("component", "set", "n").distinct().groupBy("component").agg(F.sum(sent("n")).alias("by_label"))
-            .join(sizes, "component").where(F.col("by_label") < sent("n")).select("component"))
-    own = (labelled.select("node", "label").join(by_label.join(long, "component"), "label")
+    labelled = (meeting.where("node = other").select("node", "set", "n").distinct().join(met, "node")
+                .groupBy("component").agg(F.sum(sent("n")).alias("sent")))
+    sizes = met.groupBy("component").agg(F.count("*").alias("n")).join(labelled, "component").select(
+        F.col("component").alias("node"), F.col("component"), "n", F.col("n").alias("size"),
+        (F.col("sent") < sent("n")).alias("by_label"))
+    sized = with_group(met.select(F.col("component").alias("node"), F.col("node").alias("other")), sizes, met.count() or 1)
+    own = (meeting.select("node", "set", "n").join(sized.where("by_label").select(F.col("other").alias("node")), "node")
            .groupBy("node").agg(F.collect_set(F.struct("set", "n")).alias("sets")))
     return (own.select("node", "sets.set", F.explode("sets").alias("one"))
             .select("node", "one.set", "one.n", F.filter("set", lambda other: other < F.col("one.set")).alias("earlier"))
-            .unionByName(met.join(long, "component", "left_anti").join(sizes, "component").select(
-                "node", F.col("component").alias("set"), "n", F.array().cast("array<long>").alias("earlier"))))
+            .unionByName(sized.where("not by_label").select(
+                F.col("other").alias("node"), F.col("component").alias("set"), F.col("size").alias("n"),
+                F.array().cast("array<long>").alias("earlier"))))
 
 
 def text_digest(text: str = "text") -> Column:
@@ -241,11 +241,15 @@ def similar_rows(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999,
                     .withColumn("node", F.xxhash64("digest")), "distinct-texts")
 
     places = texts.select("node", F.explode("labels").alias("label"))
-    meeting = places.groupBy("label").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
-    met = components(places.join(meeting, "label").select("node", "other"))
-    met = met.unionByName(met.select(F.col("component").alias("node"), "component").distinct())
+    # Labels of the same texts are one set.
+    shared = places.groupBy("label").agg(
+        F.min("node").alias("other"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes")).where(
+        "n > 1").select("label", "other", F.xxhash64("nodes", "n").alias("set"), "n")
+    meeting = publish(places.join(shared, "label").drop("label"), "texts-that-meet")
+    met = components(meeting.select("node", "other"))
+    met = publish(met.unionByName(met.select(F.col("component").alias("node"), "component").distinct()), "met-texts")
     # Each block of a set of texts is compared with itself and with every other one.
-    tasks = (sets_to_compare(places, met).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    tasks = (sets_to_compare(meeting, met).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("node", "earlier", F.xxhash64("set", F.least("own", "with"), F.greatest("own", "with")).alias("task"),

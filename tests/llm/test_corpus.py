@@ -258,13 +258,13 @@ def test_chain_of_texts_is_compared_by_label(spark, monkeypatch):
 
 def test_sets_to_compare(spark, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 10)
-    chain = [(k, label) for k in range(100) for label in (k, k + 1, 1000 + k, 1001 + k)]
-    copies = [(k, label) for k in range(200, 230) for label in range(2000, 2032)]
-    pair = [(300, 3000), (301, 3000), (301, 3001)]
-    places = spark.createDataFrame(chain + copies + pair, "node long, label long")
-    met = spark.createDataFrame([(k, k // 100 * 100 if k < 200 else 200 if k < 300 else 300)
-                                 for k in [*range(100), *range(200, 230), 300, 301]], "node long, component long")
-    found = near.sets_to_compare(places, met).collect()
+    chain = [(k + side, k, k, 2) for k in range(99) for side in (0, 1)] * 2  # two labels for each two neighbours
+    copies = [(k, 200, 2000, 30) for k in range(200, 230)] * 32
+    pair = [(300, 300, 3000, 2), (301, 300, 3000, 2)]
+    meeting = spark.createDataFrame(chain + copies + pair, "node long, other long, set long, n long")
+    met = spark.createDataFrame([(k, k // 100 * 100) for k in [*range(100), *range(200, 230), 300, 301]],
+                                "node long, component long")
+    found = near.sets_to_compare(meeting, met).collect()
     sets = {}
     for r in found:
         sets.setdefault(r.set, []).append(r.node)
