@@ -42,6 +42,8 @@ BLANK_BEFORE = regex.compile(rb"(?r)(?<=[!-~]) (?=[!-~])")
 CACHED_WORDS = 200_000
 # Characters of the texts whose pairs of ids are counted together before they are shuffled.
 PORTION = 2_000_000
+# Portions that are read from their table at once.
+ROW_GROUP = 8
 # Bytes of a range of a long text.
 RANGE = 1 << 19
 FRAGMENTS = 16
@@ -130,9 +132,8 @@ class TokenPair:
             groups = np.searchsorted(counts[:, 0], firsts) + 1
             seconds = counts[groups - 1, 1]
             data, edges = [x.tobytes() for x in found], [4 * firsts, 4 * seconds, 8 * groups]
-            slices = [zip([0, *e[:-1].tolist()], e.tolist(), strict=True) for e in edges]
-            for word, *own in zip(words, *slices, strict=True):
-                self.words[word] = tuple(d[a:b] for d, (a, b) in zip(data, own, strict=True))
+            parts = [map(d.__getitem__, map(slice, [0, *e[:-1].tolist()], e.tolist())) for d, e in zip(data, edges, strict=True)]
+            self.words.update(zip(words, zip(*parts, strict=True), strict=True))
 
     def align(self, texts: list[str]) -> list[tuple[bytes, bytes, bytes] | None]:
         """For each text, its ids by both tokenizers and the sizes of its groups, as
@@ -142,15 +143,17 @@ class TokenPair:
         if len(self.words) > CACHED_WORDS:
             self.words = {word: self.words[word] for word in needed if word in self.words}
         new = needed.difference(self.words)
-        inner = [word for word in new if word and not word[0].isspace() and not word[-1].isspace()]
+        # Only at an edge of a text can a word be empty or have blanks around it.
+        outer = {word for words in parted for word in (words[0], words[-1]) if word in new and (not word or word != word.strip())}
+        inner = [*new.difference(outer)]
         for start in range(0, len(inner), 10_000):
             self.learn(inner[start:start + 10_000])
-        for word in new.difference(inner):  # at an edge of a text
+        for word in outer:
             self.learn([word])
-        found = []
+        found, unspelt = [], {word for word in needed if self.words[word] is None}
         for text, words in zip(texts, parted, strict=True):
-            own = [*map(self.words.__getitem__, words)] if text else [None]
-            found.append(None if None in own else tuple(map(b"".join, zip(*own, strict=True))))
+            own = map(self.words.__getitem__, words)
+            found.append(tuple(map(b"".join, zip(*own, strict=True))) if text and unspelt.isdisjoint(words) else None)
         return found
 
 
@@ -308,7 +311,8 @@ def align_tokenizers(docs: DataFrame, first: str, second: str, key: str = "doc_i
 
     is_long = F.octet_length("text") > long_text
     summaries = publish(rows.where(~is_long).mapInArrow(short, SUMMARY_TYPE).unionByName(
-        align_long_texts(rows.where(is_long), first, second, long_text // 2).mapInArrow(long, SUMMARY_TYPE)), "alignments")
+        align_long_texts(rows.where(is_long), first, second, long_text // 2).mapInArrow(long, SUMMARY_TYPE)), "alignments",
+        options={"parquet.block.row.count.limit": ROW_GROUP})
 
     held = summaries.select("portion", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "own")).select(
         "portion", "place", F.col("own.pairs").alias("pair"), F.col("own.holders").alias("holders"))
@@ -316,26 +320,22 @@ def align_tokenizers(docs: DataFrame, first: str, second: str, key: str = "doc_i
     # An id has at most as many pairs as the other vocabulary has ids.
     most = counts.groupBy("id").agg(F.max("count").alias("most"))
     counts = publish(counts.join(most, "id").select("pair", "count", (F.col("count") == F.col("most")).alias("best")), "pair-counts")
-    answers = held.select("portion", "place", "pair").join(counts, "pair").groupBy("portion").agg(
-        F.collect_list(F.struct("place", "count", "best")).alias("answers"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                documents, places, times, answers = (column.slice(i, 1).flatten() for column in batch.columns)
-                place, number, best = (answers.field(j).to_numpy(zero_copy_only=False) for j in range(3))
-                values = np.zeros((2, len(place)), np.int64)
-                values[:, place] = best, number
-                places, times = places.to_numpy(), times.to_numpy()
-                sums = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(values[:, places] * times, axis=1)], axis=1)
-                fields = documents.flatten()
-                edges = np.concatenate([[0], np.cumsum(fields[-1].to_numpy())])
-                yield pa.RecordBatch.from_arrays([*fields[:-1], *map(pa.array, np.diff(sums[:, edges]))], names=names)
-
+    answers = held.select("portion", "place", "pair").join(counts, "pair").select(F.col("portion").alias("of"), "place", "count", "best")
+
+    def count(portion: pa.Table, answers: pa.Table) -> pa.Table:
+        documents, places, times = (pa.concat_arrays(portion[c].chunks).flatten() for c in ("documents", "places", "times"))
+        values = np.zeros((2, answers.num_rows), np.int64)
+        values[:, answers["place"].to_numpy()] = answers["best"].to_numpy(), answers["count"].to_numpy()
+        sums = np.cumsum(values[:, places.to_numpy()] * times.to_numpy(), axis=1)
+        fields = documents.flatten()
+        edges = np.concatenate([[0], np.cumsum(fields[-1].to_numpy())])
+        sums = np.concatenate([np.zeros((2, 1), np.int64), sums], axis=1)[:, edges]
+        return pa.Table.from_arrays([*fields[:-1], *map(pa.array, np.diff(sums))], names=names)
+
+    # A portion is large, so that a task gets one at a time.
     names = [key, "n_first", "n_second", "n_groups", "n_links", "groups", "n_best", "count_sum"]
-    return summaries.select("portion", "documents", "places", "times").join(answers, "portion", "left").select(
-        "documents", "places", "times", F.coalesce("answers", F.array().cast(answers.schema["answers"].dataType))).mapInArrow(
-        count, ", ".join(f"`{n}` {'string' if n == 'groups' else 'long'}" for n in names))
+    return summaries.select("portion", "documents", "places", "times").groupBy("portion").cogroup(
+        answers.groupBy("of")).applyInArrow(count, ", ".join(f"`{n}` {'string' if n == 'groups' else 'long'}" for n in names))
 
 
 def document_alignments(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:

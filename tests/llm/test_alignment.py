@@ -4,12 +4,15 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from innkeep.llm import alignment
 from innkeep.llm.alignment import Fragment, align_tokenizers, byte_ranges, compose, load_pair
 from innkeep.llm.bpe import byte_letters
+from innkeep.sources.store import publish
 from tests.llm.test_corpus import odd_texts, prose
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -85,3 +88,22 @@ def test_fragments_compose_in_any_order():
     tree = [compose(parts[i:i + 3]) for i in range(0, len(parts), 3)]
     for found in (compose(parts), compose([none, *tree]), compose([compose([parts[0], none]), *parts[1:]])):
         assert all((x == y).all() for x, y in zip(found, whole, strict=True))
+
+
+def test_few_portions_are_read_at_once(spark, monkeypatch):
+    stored = []
+
+    def keep(rows, name, **others):
+        written = publish(rows, name, **others)
+        if name == "alignments":
+            stored.extend(written.inputFiles())
+        return written
+
+    monkeypatch.setattr(alignment, "publish", keep)
+    monkeypatch.setattr(alignment, "PORTION", 100)
+    rows = spark.range(100).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 20) AS text").coalesce(1)
+    got = align_tokenizers(rows, *PATHS).collect()
+    assert len(got) == 100 and all(r.n_links for r in got)
+    groups = [own.row_group(i).num_rows for path in stored for own in [pq.ParquetFile(path.removeprefix("file://")).metadata]
+              for i in range(own.num_row_groups)]
+    assert sum(groups) == 100 and max(groups) <= alignment.ROW_GROUP
