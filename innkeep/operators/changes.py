@@ -59,9 +59,12 @@ def first_per_key_by(rows: DataFrame, key: str, order: Sequence[str], last: bool
 
 def insert_ignore(table: DataFrame, batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Batch rows whose key is new; for a key repeated in the batch the first
-    row by ``order`` wins.  Returns the rows to append."""
-    firsts = first_per_key_by(batch, key, order)
-    known = table.select(key).where(F.col(key).isNotNull()).distinct()
+    row by ``order`` wins.  Returns the rows to append.
+
+    The table's keys are first reduced to those of the batch, which is written before, so
+    that a task holds few of them: keys take little room in a shuffle and much more in memory."""
+    firsts = publish(first_per_key_by(batch, key, order), "first-rows")
+    known = table.select(key).join(firsts.select(key), key, "left_semi").distinct()
     return firsts.join(known, key, "left_anti").select(*batch.columns)
 
 

@@ -4,6 +4,7 @@ import decimal
 
 import pytest
 
+from innkeep.operators.changes import insert_ignore
 from innkeep.plans import changes as CH
 from innkeep.plans import changes_sql as S
 from tests.oracle import assert_same, duck
@@ -230,3 +231,12 @@ def test_finished_audit_runs_add_nothing(spark, odd, tmp_path):
     path = f"{tmp_path}/log"
     first = CH.audit_log_append(spark, odd, path).collect()
     assert sorted(CH.audit_log_append(spark, odd, path).collect()) == sorted(first)
+
+
+def test_insert_ignore_gathers_only_keys_of_the_batch(spark):
+    table = spark.range(1000).selectExpr("id", "0L AS n").union(spark.createDataFrame([(7, 1), (None, 1)], "id long, n long"))
+    batch = spark.createDataFrame([(7, 1), (2000, 3), (2000, 2), (None, 5), (None, 4)], "id long, n long")
+    got = insert_ignore(table, batch, "id", ["n"])
+    assert sorted(map(tuple, got.collect()), key=str) == [(2000, 2), (None, 4)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi") < plan.index("Range")
