@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from innkeep.plans import access, changes, changes_sql, loads, names, quality, quality_sql, storage
 from innkeep.plans import access_sql
 from innkeep.sources import snapshots as SN
+from innkeep.sources.tables import Tables
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -127,3 +128,12 @@ def test_revenue_corrections_brute_force(spark, request, which):
     want = {key: (rounded(a), rounded(b), rounded(b - a)) for key, (a, b) in sums.items() if a != b}
     assert {tuple(r)[:2]: tuple(r)[2:] for r in loads.revenue_corrections(spark, folder).collect()} == want
     assert want
+
+
+def test_distinct_rows_are_gathered_after_they_are_dealt_to_tasks(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (None, "a")], "country_id int, country string")
+    got = Tables(spark, "", countries=rows).distinct("countries")
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, "a"), (1, None), (None, "a")]
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("REPARTITION_BY_COL")
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
