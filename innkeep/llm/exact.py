@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.llm.listed import with_listed
 from innkeep.sources.store import publish
 from innkeep.sources.tables import read_table
 
@@ -147,11 +148,14 @@ def keep_chosen(docs: DataFrame, rows: DataFrame, own_id: Column, own_digest: Co
     # Rows that repeat a whole id and text are few as a rule: written apart, they can be broadcast.
     repeated = publish(pairs.where("stays"), "repeated-rows")
     # The caller's columns stay apart in one, whatever their names.
-    marked = docs.select(F.struct("*").alias("row"), own_id.alias("own_id"), own_digest.alias("own_digest"))
+    every = with_listed(docs.select(F.struct("*").alias("row"), own_id.alias("own_id"), own_digest.alias("own_digest")),
+                        "own_id", pairs.select("other_id"))
+    # Most rows have no pair.  They stay where they are, and only the others are joined.
+    marked = every.where("listed")
     same = (F.col("own_id") == F.col("other_id")) & (F.col("own_digest") == F.col("other_digest"))
     single = marked.join(pairs, same, "left_anti")
     firsts = marked.join(repeated, same, "left_semi").dropDuplicates(["own_id", "own_digest"])
-    return single.unionByName(firsts).select("row.*")
+    return every.where("not listed").select("row.*").unionByName(single.unionByName(firsts).select("row.*"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from innkeep.llm.components import components, with_group
 from innkeep.llm.exact import keep_chosen
+from innkeep.llm.listed import with_listed
 from innkeep.llm.repetition import in_portions
 from innkeep.sources.store import publish
 from innkeep.sources.tables import read_table
@@ -255,8 +256,10 @@ def similar_rows(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999,
              .select("node", "earlier", F.xxhash64("set", F.least("own", "with"), F.greatest("own", "with")).alias("task"),
                      F.when(F.col("own") == F.col("with"), 0).when(F.col("own") < F.col("with"), 1).otherwise(2).alias("side")))
     chosen = tasks.join(texts.select("id", "digest", "node", "copies"), "node")
+    ids = publish(texts.select("id", "node").join(met, "node").select("id"), "ids-to-compare")
     found = publish(compare(
-        rows.select("id", digest, "text").join(chosen, ["id", "digest"]).repartition("task").sortWithinPartitions("task")
+        with_listed(rows, "id", ids).where("listed").select("id", digest, "text").join(chosen, ["id", "digest"])
+        .repartition("task").sortWithinPartitions("task")
         .select("task", "side", "earlier", "node", "copies", "text"), threshold), "similar-texts")
 
     classes = components(found.select("node", F.col("root").alias("other")))

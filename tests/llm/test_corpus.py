@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from innkeep.llm import bpe, components, exact, language, mixing, near, quality, repetition, substrings, token_files, warc
+from innkeep.llm import (bpe, components, exact, language, listed, mixing, near, quality, repetition, substrings,
+                         token_files, warc)
 from innkeep.session import new_output_dir
 
 WORDS = "river stone lamp garden quiet winter paper cloud market letter window bread silver horse music".split()
@@ -221,6 +222,27 @@ def test_one_row_stays_of_each_class(spark):
     assert sorted(kept) == [(0, 1), (1, 1), (2, 2), (3, None)]
 
 
+def test_rows_that_a_join_cannot_match_are_told_apart(spark, monkeypatch):
+    rows = spark.range(20_000).withColumn("id", F.when(F.col("id") > 0, F.col("id") - 10_000))
+    ids = rows.where("id % 10 = 0 or id is null").select(F.col("id").alias("other"))
+    for most, fewest in ((4096, 16_000), (0, 0)):
+        monkeypatch.setattr(listed, "MOST_BITMAPS", max(most, 1))
+        monkeypatch.setattr(listed, "BITS_PER_ID", 16 if most else 1)
+        got = listed.with_listed(rows, "id", ids)
+        assert got.count() == 20_000
+        assert got.join(ids, F.col("id").eqNullSafe(F.col("other"))).where("not listed").isEmpty()
+        assert got.where("not listed").count() >= fewest
+    assert listed.with_listed(rows, "id", ids.where("false")).where("listed").isEmpty()
+
+
+@pytest.mark.parametrize("deduplicate", [exact.without_repeats, near.without_near_duplicates])
+def test_texts_without_a_copy_are_not_shuffled(spark, deduplicate):
+    rows = spark.createDataFrame([(i, prose(i // 2 if i < 4 else i, 60)) for i in range(50)], "doc_id long, text string")
+    plan = deduplicate(rows)._jdf.queryExecution().optimizedPlan().toString()
+    alone = plan[:plan.index("LeftAnti")]
+    assert "NOT coalesce" in alone and "strategy=broadcast" in alone
+
+
 def test_perfect_hash_has_no_gaps():
     words = np.random.default_rng(0).integers(0, 1 << 63, (5000, 4), np.uint64)
     assert sorted(exact.slots_of(words, exact.build_levels(words))) == [*range(5000)]
