@@ -31,7 +31,7 @@ BANDS = 32
 MOST_HASHES = 12
 # Texts compared at once; a larger set of texts that meet is compared block by block.
 BLOCK = 1000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 100_000
 ODD = np.random.default_rng(5).integers(0, 1 << 63, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
