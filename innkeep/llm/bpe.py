@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.llm.workers import sparing
 from innkeep.sources.tables import read_table
 
 # The pattern byte-level tokenizers of this kind split texts with.
@@ -139,17 +140,16 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text
     as empty and has no ids; null and repeated keys keep their rows; other
     columns are ignored, whatever their names.
     """
+    @sparing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load_coder(tokenizer)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                ids = [coder.encode(t or "") for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()),
-                     pa.array([len(x) // ID.itemsize for x in ids], pa.int64()),
-                     pa.array([coder.decode(x) for x in ids], pa.string())],
-                    names=[key, "ids", "n_tokens", "decoded"])
+            ids = [coder.encode(t or "") for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(ids, pa.binary()),
+                 pa.array([len(x) // ID.itemsize for x in ids], pa.int64()),
+                 pa.array([coder.decode(x) for x in ids], pa.string())],
+                names=[key, "ids", "n_tokens", "decoded"])
 
     rows = docs.select(F.col(key).alias(key), F.col(text).cast("string").alias("text"))
     kind = rows.schema[0].dataType.simpleString()

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.sampling import is_held_out, place_in_order, sample_per_label
+from innkeep.llm.workers import sparing
 from innkeep.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -81,6 +82,7 @@ def identify(docs: DataFrame, languages: LanguageDictionaries, min_lead: float =
     It is ``und`` for a null text or one without a letter.  Of languages that
     compress a text equally well, the first in the alphabet is named.
     """
+    @sparing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = languages.compressors()
         for batch in batches:
@@ -104,6 +106,7 @@ def without_rejected(docs: DataFrame, languages: LanguageDictionaries, min_lead:
     Null and empty texts and those without a letter have no language, so they go too."""
     place = docs.columns.index(text)
 
+    @sparing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = languages.compressors()
         for batch in batches:

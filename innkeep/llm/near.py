@@ -23,6 +23,7 @@ from innkeep.llm.components import components, with_group
 from innkeep.llm.exact import keep_chosen
 from innkeep.llm.listed import with_listed
 from innkeep.llm.repetition import in_portions
+from innkeep.llm.workers import sparing
 from innkeep.sources.store import publish
 from innkeep.sources.tables import read_table
 
@@ -89,6 +90,7 @@ def labels(made: np.ndarray, numbers: np.ndarray, length: int) -> np.ndarray:
 
 def label_texts(docs: DataFrame, length: int) -> DataFrame:
     """Replace each text by its labels, of which a text without a word has none."""
+    @sparing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -158,6 +160,7 @@ def compare(rows: DataFrame, threshold: float) -> DataFrame:
     """Compare the texts of each pair of blocks: (node, root, n_similar) per text.
 
     ``rows`` has task, side, earlier, node, copies and text, and holds the rows of a task together."""
+    @sparing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
 

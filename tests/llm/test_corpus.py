@@ -11,6 +11,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -248,6 +249,25 @@ def test_perfect_hash_has_no_gaps():
     assert sorted(exact.slots_of(words, exact.build_levels(words))) == [*range(5000)]
 
 
+class Caught:
+    """Stands in for a table, to get at the function that its tasks would run."""
+
+    columns, schema = ["id", "digest", "text"], None
+
+    def mapInArrow(self, function, schema):
+        return function
+
+
+@pytest.mark.parametrize("made", [
+    lambda: near.label_texts(Caught(), 7),
+    lambda: language.without_rejected(Caught(), language.LanguageDictionaries({"x": prose(1, 900).encode()}))])
+def test_a_task_holds_few_texts_at_once(made):
+    batch = pa.record_batch({"id": [*range(1700)], "digest": [b""] * 1700, "text": [prose(k, 9) for k in range(1700)]})
+    found = [*made()(iter([batch, batch.slice(0, 0), batch.slice(5, 3)]))]
+    assert [key for part in found for key in part.column(0).to_pylist()] == [*range(1700), 5, 6, 7]
+    assert max(part.num_rows for part in found) <= 500
+
+
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 7)  # so that groups are compared in several blocks
     texts = {k: prose(k // 12, 400).split() for k in range(60)}
